@@ -94,19 +94,20 @@ def export_records(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     every = F.regexp_extract_all(F.col("texto"), F.lit(RECORD_PATTERN), F.lit(1))
     count = F.size(every) - 1
     return decoded.select(
-        "object_id", *keep,
+        "object_id", *keep, "encoding", "bom",
         F.when(count >= 1, split_fields(F.element_at(every, 1))).alias("header"),
         F.when(count >= 2, F.filter(F.slice(every, 2, count - 1), lambda r: r != ""))
          .otherwise(F.array().cast("array<string>")).alias("records"),
     )
 
 
-def export_lines(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def export_lines(decoded: DataFrame, keep: tuple[str, ...] = (), outer: bool = False) -> DataFrame:
     """One row per data record: ``linha`` (1-based among the file's data records), the raw
     record text, its fields, and the header width; plus each ledger column's position in
-    the header (0 when the header lacks it)."""
+    the header (0 when the header lacks it). With ``outer`` a file without data records
+    keeps one row whose ``linha`` is null."""
     files = export_records(decoded, keep).select(
-        "object_id", *keep, "records",
+        "object_id", *keep, "records", "encoding", "bom",
         F.size("header").alias("largura"),
         *[F.coalesce(F.array_position("header", h), F.lit(0)).cast("int").alias(f"_at_{c}")
           for h, c in EXPORT_HEADERS.items()],
@@ -114,8 +115,8 @@ def export_lines(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
     positions = [f"_at_{c}" for c in LEDGER_COLUMNS]
     lines = files.select(
-        "object_id", *keep, "header", "largura", *positions,
-        F.posexplode("records").alias("_pos", "registro"))
+        "object_id", *keep, "encoding", "bom", "header", "largura", *positions,
+        (F.posexplode_outer if outer else F.posexplode)("records").alias("_pos", "registro"))
     return (lines.withColumn("linha", (F.col("_pos") + 1).cast("bigint"))
             .withColumn("campos", split_fields(F.col("registro")))
             .drop("_pos"))

@@ -49,3 +49,48 @@ def ledger_lines(tables_dir: str) -> list[tuple]:
                 row.append(value if value != "" else None)
             out.append((object_id, linha, *row))
     return out
+
+
+def refined_ledger(tables_dir: str) -> list[tuple]:
+    """bronze_to_silver by brute force: newest valid export per institution, parsed,
+    cleaned cell by cell, ordered by rank and line."""
+    import datetime as dt
+    import unicodedata
+
+    from cashlake.functions.text import MISSING_TOKENS
+
+    listing = pq.read_table(f"{tables_dir}/landed_objects.parquet").to_pylist()
+    sources = pq.read_table(f"{tables_dir}/portal_sources.parquet").to_pylist()
+    raw = dict(contents(tables_dir))
+    best = {}
+    for o in listing:
+        parts = o["path"].split("/")
+        if len(parts) != 3 or parts[0] != "bronze" or not parts[2].endswith(".csv") or o["size_bytes"] <= 0:
+            continue
+        t = o["created_at"] or o["updated_at"]
+        key = (-(t - dt.datetime(1970, 1, 1)).total_seconds(), o["path"])
+        if parts[1] not in best or key < best[parts[1]][0]:
+            best[parts[1]] = (key, o["object_id"])
+    out = []
+    for s in sources:
+        folder = s["folder"] or s["institution"].lower().replace(" ", "_").replace("ã", "a").replace("á", "a").replace("é", "e")
+        if folder not in best:
+            continue
+        object_id = best[folder][1]
+        _, _, text = decode(raw[object_id])
+        recs = records(text)
+        if not recs:
+            continue
+        header, data = recs[0], recs[1:]
+        for linha, fields in enumerate(data, start=1):
+            if len(fields) > len(header):
+                continue
+            row = []
+            for name in EXPORT_HEADERS:
+                value = fields[header.index(name)] if name in header and header.index(name) < len(fields) else None
+                if value is None or value in MISSING_TOKENS:
+                    row.append("")
+                else:
+                    row.append("".join(c for c in unicodedata.normalize("NFKD", value) if ord(c) < 128))
+            out.append(((s["source_rank"] << 32) + linha, *row, s["institution"]))
+    return out

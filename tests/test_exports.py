@@ -56,3 +56,44 @@ def test_latin1_file_reads_like_utf8(spark):
 def test_empty_and_header_only_files_give_no_rows(spark):
     df = spark.createDataFrame([(1, b""), (2, b"Data;Valor\r\n")], "object_id bigint, content binary")
     assert read_ledger_csv(df).count() == 0
+
+
+def test_fold_ascii_matches_unicodedata_on_every_mapped_character(spark):
+    import unicodedata
+
+    from pyspark.sql import functions as F
+
+    from cashlake.functions.text import ascii_fold_tables, fold_ascii
+
+    single_from, _, several = ascii_fold_tables()
+    chars = list(single_from) + list(several) + ["ß", "€", "–", "“", "a", "Saída", "nº 1ª", "½", "ﬁ"]
+    df = spark.createDataFrame([(c,) for c in chars] + [(None,)], "s string")
+    got = {r.s: r.f for r in df.select("s", fold_ascii(F.col("s")).alias("f")).collect()}
+    for c in chars:
+        want = "".join(ch for ch in unicodedata.normalize("NFKD", c) if ord(ch) < 128)
+        assert got[c] == want, c
+    assert got[None] is None
+
+
+def test_fold_and_null_tokens_on_parsed_exports(spark):
+    import unicodedata
+
+    from cashlake.jobs import exports as jobs
+    from cashlake.functions.text import MISSING_TOKENS
+
+    folded = jobs.fold_ascii(spark, SF).collect()
+    for row in folded[:2000]:
+        for value in row[2:]:
+            assert value is None or value.isascii()
+    raw = {(r.object_id, r.linha): r for r in jobs.read_ledger_csv(spark, SF).collect()}
+    for row in folded[:2000]:
+        source = raw[(row.object_id, row.linha)]
+        for a, b in zip(row[2:], source[2:]):
+            assert a == (None if b is None else "".join(
+                ch for ch in unicodedata.normalize("NFKD", b) if ord(ch) < 128))
+    nulls = jobs.normalize_nulls(spark, ODD).collect()
+    raw_odd = {(r.object_id, r.linha): r for r in jobs.read_ledger_csv(spark, ODD).collect()}
+    for row in nulls:
+        source = raw_odd[(row.object_id, row.linha)]
+        for a, b in zip(row[2:], source[2:]):
+            assert a == (None if b in MISSING_TOKENS else b)
