@@ -66,16 +66,17 @@ def duplicate_entries(silver: DataFrame, order_col: str = "row_ord") -> DataFram
         "fornecedor", "valor_texto", "numero_documento")
 
 
-def reconcile_amounts(silver: DataFrame, fact: DataFrame) -> DataFrame:
+def reconcile_amounts(silver: DataFrame, fact: DataFrame, dim_instituicao: DataFrame) -> DataFrame:
     """Per institution: rows and amount totals of the ledger and of the fact, null amounts,
-    and the difference. Both sides are aggregated before they meet."""
+    and the difference. Both sides are aggregated before they meet the institution labels."""
     ledger = silver.groupBy("instituicao").agg(
         F.count(F.lit(1)).alias("linhas_silver"),
         F.sum(parse_amount("valor_texto")).cast(TOTAL_TYPE).alias("total_silver"))
-    modelled = fact.groupBy("instituicao").agg(
+    modelled = (fact.groupBy("sk_instituicao").agg(
         F.count(F.lit(1)).alias("linhas_fato"),
         F.sum("valor").cast(TOTAL_TYPE).alias("total_fato"),
         F.count_if(F.col("valor").isNull()).alias("valores_nulos"))
+        .join(dim_instituicao, "sk_instituicao").drop("sk_instituicao"))
     return ledger.join(modelled, "instituicao", "full").select(
         "instituicao",
         F.coalesce("linhas_silver", F.lit(0)).cast("bigint").alias("linhas_silver"),
