@@ -29,6 +29,7 @@ def local_session(app: str = "cashlake", cores: str = "*", shuffle_partitions: i
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="cashlake-warehouse-"))
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
