@@ -94,3 +94,38 @@ def refined_ledger(tables_dir: str) -> list[tuple]:
                     row.append("".join(c for c in unicodedata.normalize("NFKD", value) if ord(c) < 128))
             out.append(((s["source_rank"] << 32) + linha, *row, s["institution"]))
     return out
+
+
+def snapshot_pairs(tables_dir: str):
+    """Per folder with two or more valid exports: (newest object, previous object, previous time)."""
+    import collections
+
+    listing = pq.read_table(f"{tables_dir}/landed_objects.parquet").to_pylist()
+    per = collections.defaultdict(list)
+    for o in listing:
+        parts = o["path"].split("/")
+        if len(parts) == 3 and parts[0] == "bronze" and parts[2].endswith(".csv") and o["size_bytes"] > 0:
+            t = o["created_at"] or o["updated_at"]
+            per[parts[1]].append((t, o["path"], o["object_id"]))
+    out = {}
+    for folder, files in per.items():
+        files.sort(key=lambda f: (-f[0].timestamp(), f[1]))
+        if len(files) >= 2:
+            out[folder] = (files[0][2], files[1][2], files[1][0])
+    return out
+
+
+def snapshot_diff(tables_dir: str) -> list[tuple]:
+    import collections
+
+    lines = collections.defaultdict(list)
+    for row in ledger_lines(tables_dir):
+        lines[row[0]].append(tuple(row[2:15]))
+    out = []
+    for folder, (new, old, _) in snapshot_pairs(tables_dir).items():
+        a, b = collections.Counter(lines[new]), collections.Counter(lines[old])
+        for line in set(a) | set(b):
+            d = a[line] - b[line]
+            if d:
+                out.append((folder, "novo" if d > 0 else "removido", abs(d), line[0], line[10], line[9], line[11], line[12], line[4]))
+    return out
