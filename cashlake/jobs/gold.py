@@ -113,3 +113,33 @@ FROM (SELECT unnest(['fk_instituicao', 'pk_instituicao', 'fk_tipo_lancamento', '
   'fk_categoria', 'pk_categoria', 'fk_conta', 'pk_conta', 'fk_centro_custo', 'pk_centro_custo',
   'fk_forma_pagamento', 'pk_forma_pagamento', 'fk_fornecedor', 'pk_fornecedor', 'fk_tempo', 'pk_tempo',
   'linhas_fato', 'total_valor']) AS verificacao)"""
+
+
+PUBLISHED_BEFORE = "2025-07-01"
+
+
+def merge_dimension_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The supplier dimension published from entries dated before July 2025, upserted with
+    the whole ledger and written in place of the published one."""
+    from cashlake.functions.parsing import parse_entry_date
+    from cashlake.operators.dimensions import build_label_dimension, merge_dimension_members as merge
+    from cashlake.sources.layers import write_table
+
+    ledger = silver(spark, tables_dir)
+    earlier = ledger.where(F.to_date(parse_entry_date("data_texto")) < F.lit(PUBLISHED_BEFORE).cast("date"))
+    lake = new_work_dir(spark, "lake")
+    write_table(build_label_dimension(earlier, "dim_fornecedor"), f"{lake}/dim_fornecedor")
+    merged = merge(spark.read.parquet(f"{lake}/dim_fornecedor"), ledger, "dim_fornecedor")
+    write_table(merged, f"{lake}/dim_fornecedor_merged")
+    return spark.read.parquet(f"{lake}/dim_fornecedor_merged")
+
+
+MERGE_DIMENSION_MEMBERS_SQL = f"""WITH s AS (SELECT *, coalesce(nullif(fornecedor, ''), 'Não Informado') AS f,
+                  CAST({sql.date_sql('data_texto')} AS DATE) AS d FROM silver_ledger),
+p AS (SELECT CAST(row_number() OVER (ORDER BY first_seen) AS BIGINT) AS sk_fornecedor, f AS fornecedor
+      FROM (SELECT f, min(row_ord) AS first_seen FROM s WHERE d < DATE '{PUBLISHED_BEFORE}' GROUP BY f)),
+a AS (SELECT f AS fornecedor, min(row_ord) AS first_seen FROM s GROUP BY f)
+SELECT sk_fornecedor, fornecedor, false AS novo FROM p
+UNION ALL
+SELECT CAST((SELECT coalesce(max(sk_fornecedor), 0) FROM p) + row_number() OVER (ORDER BY first_seen) AS BIGINT), fornecedor, true
+FROM a WHERE fornecedor NOT IN (SELECT fornecedor FROM p)"""

@@ -151,3 +151,18 @@ def build_dimension(silver: DataFrame, name: str, blank_as_null: bool = True) ->
 def build_star_dimensions(silver: DataFrame, blank_as_null: bool = True) -> dict[str, DataFrame]:
     """The eight dimensions of the published model, by table name."""
     return {name: build_dimension(silver, name, blank_as_null) for name in STAR_DIMENSIONS}
+
+
+def merge_dimension_members(published: DataFrame, silver: DataFrame, spec: LabelDimension | str,
+                            blank_as_null: bool = True) -> DataFrame:
+    """Upsert a published dimension with the members of a new load: published members keep
+    their keys; new members get the next keys after the published maximum, by first
+    appearance in the new load. ``novo`` marks the new members."""
+    if isinstance(spec, str):
+        spec = LABEL_DIMENSIONS[spec]
+    members = first_appearance(silver, spec.member(blank_as_null), spec.label, ORDER_COL)
+    new = members.join(published.select(spec.label), spec.label, "left_anti")
+    top = published.agg(F.coalesce(F.max(spec.key), F.lit(0))).scalar()
+    keyed = dense_keys(new, ORDER_COL, spec.key).withColumn(spec.key, F.col(spec.key) + top)
+    return (published.select(spec.key, spec.label, F.lit(False).alias("novo"))
+            .unionByName(keyed.select(spec.key, spec.label, F.lit(True).alias("novo"))))

@@ -8,7 +8,7 @@ from cashlake.jobs import gold, ledger
 from conftest import ODD, SF, assert_same_rows, rows_of_sql
 
 NAMES = ["batch_summary", "null_key_profile", "unparsed_values_report", "duplicate_entries",
-         "reconcile_amounts", "preview_fact", "referential_integrity_check"]
+         "reconcile_amounts", "preview_fact", "referential_integrity_check", "merge_dimension_members"]
 
 
 @pytest.mark.parametrize("tables_dir", [SF, ODD], ids=["sf0.01", "odd"])
