@@ -58,10 +58,23 @@ FIELD_PATTERN = r";(" + _QUOTED + r"[^;]*+)"
 _BOM = bytes.fromhex("EFBBBF")
 
 
+def spread_files(contents: DataFrame) -> DataFrame:
+    """Exports are parsed one file per row, so parallelism is the number of input splits.
+    When the rows come in fewer splits than the cluster has task slots (a few large Parquet
+    row groups holding many files), hash them by ``object_id`` over the slots; a scan of
+    many files already splits per file and is left alone, so raw bytes shuffle only when
+    that buys parallelism."""
+    slots = contents.sparkSession.sparkContext.defaultParallelism
+    if contents.rdd.getNumPartitions() < slots:
+        return contents.repartition(slots, "object_id")
+    return contents
+
+
 def decode_exports(contents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``object_id, encoding, bom, texto`` per export (plus the ``keep`` columns): UTF-8
     when the content after an optional byte-order mark is valid UTF-8, else Latin-1 for
     the whole file. The mark is not part of ``texto``."""
+    contents = spread_files(contents)
     bom = F.substring(F.col("content"), 1, 3) == F.lit(_BOM)
     body = F.when(bom, F.expr("substring(content, 4)")).otherwise(F.col("content"))
     as_utf8 = body.cast("string")
