@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-first dates with 1-2 digit day and month, optionally followed by a time of day.
-DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{2}):(\d{2}):(\d{2}))?$"
+DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})( \d{2}:\d{2}:\d{2})?$"
 # ISO dates, optionally followed by a time of day.
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 
 # Amounts in Brazilian notation once every '.' (thousands mark) is removed: sign, digits,
 # and at most two decimals after a ','.
@@ -26,30 +26,19 @@ def _as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def _timestamp_from_groups(text: Column, pattern: str, year: int, month: int, day: int) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
-
-    def time_part(i: int) -> Column:
-        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).cast("int"))
-
-    built = F.call_function(
-        "try_make_timestamp_ntz",
-        part(year).cast("int"), part(month).cast("int"), part(day).cast("int"),
-        time_part(4), time_part(5), time_part(6),
-    )
-    return F.when(text.rlike(pattern), built)
-
-
 def parse_entry_date(text: Column | str) -> Column:
     """Entry-date text to ``timestamp_ntz``: ``d/M/yyyy`` or ``yyyy-MM-dd``, each with an
     optional `` HH:mm:ss``; null unless the whole text has one of these shapes and names a
-    real date and time. Time of day is kept."""
+    real date and time. Time of day is kept.
+
+    The shape is checked first; a day-first date is then rewritten to ISO order and both
+    go through Spark's own string-to-timestamp conversion, which rejects impossible dates
+    and times (31/02, hour 24) and involves no time zone.
+    """
     text = _as_column(text)
-    return F.coalesce(
-        _timestamp_from_groups(text, DAY_FIRST_PATTERN, 3, 2, 1),
-        _timestamp_from_groups(text, ISO_PATTERN, 1, 2, 3),
-    )
+    iso = (F.when(text.rlike(DAY_FIRST_PATTERN), F.regexp_replace(text, DAY_FIRST_PATTERN, "$3-$2-$1$4"))
+           .when(text.rlike(ISO_PATTERN), text))
+    return iso.try_cast("timestamp_ntz")
 
 
 def parse_amount(text: Column | str) -> Column:
