@@ -148,9 +148,62 @@ def build_dimension(silver: DataFrame, name: str, blank_as_null: bool = True) ->
     return build_label_dimension(silver, name, blank_as_null)
 
 
-def build_star_dimensions(silver: DataFrame, blank_as_null: bool = True) -> dict[str, DataFrame]:
-    """The eight dimensions of the published model, by table name."""
-    return {name: build_dimension(silver, name, blank_as_null) for name in STAR_DIMENSIONS}
+_STAR_LABELS = ("dim_instituicao", "dim_tipo_lancamento", "dim_conta", "dim_centro_custo",
+                "dim_forma_pagamento", "dim_fornecedor")
+_CATEGORY_ATTRS = "struct<codigo_categoria:string,descricao_categoria:string,descricao_item:string>"
+
+
+def star_members(silver: DataFrame, blank_as_null: bool = True) -> DataFrame:
+    """Every member of the eight model dimensions with its first position, from one scan:
+    each ledger row yields one (dimension, member) entry per dimension, and one partial
+    then final hash aggregation keeps each member's first position. Time members are
+    carried as their ISO text. Item codes then fetch the labels of their first row by
+    joining those positions back to the ledger."""
+    entries = [F.struct(F.lit(name).alias("dim"), LABEL_DIMENSIONS[name].member(blank_as_null).alias("member"))
+               for name in _STAR_LABELS]
+    entries.append(F.struct(F.lit("dim_categoria").alias("dim"), category_item_code(blank_as_null).alias("member")))
+    entries.append(F.struct(F.lit("dim_tempo").alias("dim"),
+                            parse_entry_date("data_texto").cast("string").alias("member")))
+    exploded = silver.select(F.col(ORDER_COL), F.inline(F.array(*entries)))
+    exploded = exploded.where((F.col("dim") != "dim_tempo") | F.col("member").isNotNull())
+    members = exploded.groupBy("dim", "member").agg(F.min(ORDER_COL).alias(ORDER_COL))
+    labels = _defaulted_category_rows(silver, blank_as_null).select(
+        ORDER_COL, F.struct(*CATEGORY_COLUMNS).alias("attrs"))
+    firsts = members.where(F.col("dim") == "dim_categoria").join(labels, ORDER_COL)
+    others = members.where(F.col("dim") != "dim_categoria").withColumn(
+        "attrs", F.lit(None).cast(_CATEGORY_ATTRS))
+    return others.unionByName(firsts)
+
+
+def star_dimensions_from_members(keyed: DataFrame) -> dict[str, DataFrame]:
+    """Split keyed star members (``dim, member, attrs, _key``) into the eight tables."""
+    def of(name: str) -> DataFrame:
+        return keyed.where(F.col("dim") == name)
+
+    dims = {}
+    for name in _STAR_LABELS:
+        spec = LABEL_DIMENSIONS[name]
+        dims[name] = of(name).select(F.col("_key").alias(spec.key), F.col("member").alias(spec.label))
+    dims["dim_categoria"] = of("dim_categoria").select(
+        F.col("_key").alias("sk_categoria"), F.col("member").alias("fk_categoria"),
+        F.col("attrs.codigo_categoria"), F.col("attrs.descricao_categoria"),
+        F.col("member").alias("codigo_item"), F.col("attrs.descricao_item"))
+    data = F.col("member").cast("timestamp_ntz")
+    dims["dim_tempo"] = of("dim_tempo").select(
+        F.col("_key").alias("sk_tempo"), data.alias("data"), *calendar_attributes(data))
+    return {name: dims[name] for name in STAR_DIMENSIONS}
+
+
+def build_star_dimensions(silver: DataFrame, blank_as_null: bool = True,
+                          materialize: bool = True) -> dict[str, DataFrame]:
+    """The eight dimensions of the published model, by table name, from one pass over
+    the ledger. With ``materialize`` the keyed members are checkpointed (written to the
+    session's checkpoint folder) so the eight tables read them instead of each
+    recomputing the pass."""
+    keyed = dense_keys(star_members(silver, blank_as_null), ORDER_COL, "_key", group_cols=["dim"])
+    if materialize:
+        keyed = keyed.checkpoint(eager=True)
+    return star_dimensions_from_members(keyed)
 
 
 def merge_dimension_members(published: DataFrame, silver: DataFrame, spec: LabelDimension | str,

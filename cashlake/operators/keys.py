@@ -18,39 +18,49 @@ DEFAULT_RANGES = 64
 
 
 def dense_keys(members: DataFrame, order_col: str, key_col: str,
-               tie_breakers: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
+               tie_breakers: Sequence[str] = (), ranges: int | None = None,
+               group_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``key_col`` numbering the rows of ``members`` 1..n by ``order_col`` (then
-    ``tie_breakers``), without gaps.
+    ``tie_breakers``), without gaps; with ``group_cols``, numbering restarts in each group
+    (a handful of groups, such as the dimensions of one model).
 
-    ``ranges`` is the number of independently numbered ranges; it defaults to the session's
-    shuffle partition count, so a dimension with millions of members is numbered in
-    parallel while a tiny one costs a handful of rows per range.
+    ``ranges`` is the number of independently numbered ranges per group; it defaults to
+    the session's shuffle partition count, so a dimension with millions of members is
+    numbered in parallel while a tiny one costs a handful of rows per range.
     """
     spark = members.sparkSession
     if ranges is None:
         ranges = max(2, int(spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_RANGES))))
+    groups = list(group_cols)
     fractions = [i / ranges for i in range(1, ranges)]
-    cuts = members.agg(
-        F.percentile_approx(order_col, fractions, 10_000).alias("_cuts")).scalar()
+    cut_points = F.percentile_approx(order_col, fractions, 10_000)
+    if groups:
+        # One row of cuts per group.
+        cuts = members.groupBy(*groups).agg(cut_points.alias("_cuts"))
+        with_cuts = members.join(F.broadcast(cuts), groups)
+    else:
+        with_cuts = members.withColumn("_cuts", members.agg(cut_points).scalar())
     # Range index = number of cuts below the member's position: where the position lands
     # among the sorted cuts (the first equal value counts as above it).
     position = F.col(order_col)
-    ordered = members.withColumn(
+    ordered = with_cuts.withColumn(
         "_range",
-        F.array_position(F.sort_array(F.concat(cuts, F.array(position))), position) - 1)
+        F.array_position(F.sort_array(F.concat(F.col("_cuts"), F.array(position))), position) - 1,
+    ).drop("_cuts")
     order = [F.col(order_col)] + [F.col(c) for c in tie_breakers]
     numbered = ordered.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    sizes = ordered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+        "_local", F.row_number().over(Window.partitionBy(*groups, "_range").orderBy(*order)))
+    sizes = ordered.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
-        "_range",
+        *groups, "_range",
         F.coalesce(
-            F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_size").over(Window.partitionBy(*groups).orderBy("_range")
+                                .rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
     )
-    # One row per range: the size of this table is bounded by ``ranges``.
-    return (numbered.join(F.broadcast(offsets), "_range")
+    # One row per group and range: bounded by the group count times ``ranges``.
+    return (numbered.join(F.broadcast(offsets), [*groups, "_range"])
             .withColumn(key_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_range", "_local", "_offset"))
 
@@ -58,25 +68,25 @@ def dense_keys(members: DataFrame, order_col: str, key_col: str,
 def keep_first(df: DataFrame, keys: Sequence[str], order_col: str,
                columns: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the values of ``columns`` from the row with the smallest
-    ``order_col``, plus that smallest position as ``order_col``.
+    ``order_col`` (unique per row), plus that smallest position as ``order_col``.
 
-    Unlike ``dropDuplicates`` the kept row is the earliest, not an arbitrary one; the
-    aggregation is partial per partition, so a hot key is reduced before the shuffle.
+    Unlike ``dropDuplicates`` the kept row is the earliest, not an arbitrary one. The
+    positions are found by a hash aggregation (partial per partition, so a hot key is
+    reduced before the shuffle) and the values are fetched by joining those positions
+    back, which avoids the sort-based aggregation that taking text by position needs.
     """
-    picked = F.min_by(F.struct(*[F.col(c) for c in columns]), F.col(order_col))
-    return (df.groupBy(*keys)
-            .agg(picked.alias("_first"), F.min(order_col).alias(order_col))
-            .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in columns], order_col))
+    firsts = df.groupBy(*keys).agg(F.min(order_col).alias(order_col))
+    values = df.select(F.col(order_col), *[F.col(c) for c in columns])
+    return firsts.join(values, order_col).select(*keys, *columns, order_col)
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order_col: str,
               columns: Sequence[str]) -> DataFrame:
     """Like ``keep_first`` but values come from the row with the largest ``order_col``;
     ``order_col`` still carries the smallest position (first appearance)."""
-    picked = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(order_col))
-    return (df.groupBy(*keys)
-            .agg(picked.alias("_last"), F.min(order_col).alias(order_col))
-            .select(*keys, *[F.col(f"_last.{c}").alias(c) for c in columns], order_col))
+    bounds = df.groupBy(*keys).agg(F.min(order_col).alias(order_col), F.max(order_col).alias("_last"))
+    values = df.select(F.col(order_col).alias("_last"), *[F.col(c) for c in columns])
+    return bounds.join(values, "_last").select(*keys, *columns, order_col)
 
 
 def first_appearance(df: DataFrame, member: Column, member_name: str,
