@@ -127,9 +127,15 @@ def export_lines(decoded: DataFrame, keep: tuple[str, ...] = (), outer: bool = F
         F.coalesce(F.col("header"), F.array().cast("array<string>")).alias("header"),
     )
     positions = [f"_at_{c}" for c in LEDGER_COLUMNS]
+    # Always the outer form: an inner explode lets the optimizer infer a non-empty filter
+    # on ``records`` and push it below the join, which would split every file a second
+    # time (and every file, selected or not). Files without records are dropped after the
+    # explode instead, where nothing can move them.
     lines = files.select(
         "object_id", *keep, "encoding", "bom", "header", "largura", *positions,
-        (F.posexplode_outer if outer else F.posexplode)("records").alias("_pos", "registro"))
+        F.posexplode_outer("records").alias("_pos", "registro"))
+    if not outer:
+        lines = lines.where(F.col("_pos").isNotNull())
     return (lines.withColumn("linha", (F.col("_pos") + 1).cast("bigint"))
             .withColumn("campos", split_fields(F.col("registro")))
             .drop("_pos"))
