@@ -53,9 +53,10 @@ def _one_deletions(key: Column) -> Column:
 
 
 def _star_edges(groups: DataFrame, group_cols: list[str], node: str) -> DataFrame:
-    """Edges from every node of a group to the group's smallest node."""
-    w = Window.partitionBy(*group_cols)
-    return (groups.withColumn("_root", F.min(node).over(w))
+    """Edges from every node of a group to the group's smallest node. The smallest node
+    comes from a partial aggregation, so a very large group is reduced map-side."""
+    roots = groups.groupBy(*group_cols).agg(F.min(node).alias("_root"))
+    return (groups.join(roots, group_cols)
             .where(F.col(node) != F.col("_root"))
             .select(F.col(node).alias("a"), F.col("_root").alias("b")))
 
@@ -96,11 +97,9 @@ def supplier_entity_resolution(silver: DataFrame, min_length: int = 10) -> DataF
     components = connected_components(
         substitution.unionByName(insertion), keys.select(F.col("chave").alias("node")))
     clustered = labels.join(components.withColumnRenamed("node", "chave"), "chave")
-    per_component = Window.partitionBy("component")
-    return clustered.select(
-        "fornecedor",
-        F.min("fornecedor").over(per_component).alias("grupo"),
-        F.count(F.lit(1)).over(per_component).cast("bigint").alias("tamanho"))
+    summary = clustered.groupBy("component").agg(
+        F.min("fornecedor").alias("grupo"), F.count(F.lit(1)).cast("bigint").alias("tamanho"))
+    return clustered.join(summary, "component").select("fornecedor", "grupo", "tamanho")
 
 
 # ---------------------------------------------------------------- postings
@@ -135,23 +134,46 @@ def possible_double_postings(silver: DataFrame, max_days: int = 3) -> DataFrame:
 
 # ---------------------------------------------------------------- medians and outliers
 
-def exact_median(values: DataFrame, group_cols: list[str], value_col: str, name: str) -> DataFrame:
-    """Exact median per group (mean of the two middle values for an even count), found
-    from counts per distinct value and their running sums, so a group's rows are never
-    held together in memory."""
+MEDIAN_RANGES = 64
+
+
+def exact_median(values: DataFrame, group_cols: list[str], value_col: str, name: str,
+                 ranges: int = MEDIAN_RANGES) -> DataFrame:
+    """Exact median per group (mean of the two middle values for an even count), with the
+    group size as ``_n``.
+
+    A group's values are never ordered in one task: each group's values are cut into
+    ``ranges`` ranges at approximate quantiles, the ranges are counted, and only the one
+    or two ranges holding the middle ranks are ordered, each by its own task.
+    """
     counts = values.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumns({
-        "_cum": F.sum("_c").over(ordered),
-        "_n": F.sum("_c").over(Window.partitionBy(*group_cols)),
-    })
+    cuts = counts.groupBy(*group_cols).agg(
+        F.percentile_approx(value_col, [i / ranges for i in range(1, ranges)], 10_000).alias("_cuts"),
+        F.sum("_c").alias("_n"))
+    v = F.col(value_col)
+    ranged = (counts.join(cuts, group_cols)
+              .withColumn("_r", F.array_position(F.sort_array(F.concat(F.col("_cuts"), F.array(v))), v) - 1)
+              .drop("_cuts"))
+    per_range = ranged.groupBy(*group_cols, "_r").agg(F.sum("_c").alias("_rc"), F.first("_n").alias("_n"))
+    before = F.coalesce(F.sum("_rc").over(Window.partitionBy(*group_cols).orderBy("_r")
+                                          .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     low = F.floor((F.col("_n") + 1) / 2)
     high = F.floor(F.col("_n") / 2) + 1
-    return ranked.groupBy(*group_cols).agg(
-        ((F.min(F.when(F.col("_cum") >= low, F.col(value_col))).cast("double")
-          + F.min(F.when(F.col("_cum") >= high, F.col(value_col))).cast("double")) / 2).alias(name),
-        F.first("_n").alias("_n"))
+    # Ranges holding the low or high middle rank, with the rank counted inside the range.
+    targets = (per_range.withColumn("_before", before)
+               .withColumns({"_lo": low - F.col("_before"), "_hi": high - F.col("_before")})
+               .where(((F.col("_lo") >= 1) & (F.col("_lo") <= F.col("_rc")))
+                      | ((F.col("_hi") >= 1) & (F.col("_hi") <= F.col("_rc"))))
+               .select(*group_cols, "_r", "_lo", "_hi", "_rc", "_n"))
+    inside = (ranged.join(targets.drop("_n"), [*group_cols, "_r"])
+              .withColumn("_cum", F.sum("_c").over(
+                  Window.partitionBy(*group_cols, "_r").orderBy(value_col)
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    lo_value = F.min(F.when((F.col("_lo") >= 1) & (F.col("_lo") <= F.col("_rc")) & (F.col("_cum") >= F.col("_lo")), v))
+    hi_value = F.min(F.when((F.col("_hi") >= 1) & (F.col("_hi") <= F.col("_rc")) & (F.col("_cum") >= F.col("_hi")), v))
+    medians = inside.groupBy(*group_cols).agg(
+        ((lo_value.cast("double") + hi_value.cast("double")) / 2).alias(name), F.first("_n").alias("_n"))
+    return medians
 
 
 def amount_outliers(silver: DataFrame, min_count: int = 20, spread: float = 5.0) -> DataFrame:

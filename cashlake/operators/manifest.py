@@ -79,8 +79,9 @@ def latest_file_per_source(listing: DataFrame) -> DataFrame:
 def recent_files(listing: DataFrame, k: int = 3) -> DataFrame:
     """Each source's ``k`` newest valid exports, the selected marker, and how many older
     exports were left out."""
-    ranked = (rank_exports(valid_exports(listing))
-              .withColumn("_total", F.count(F.lit(1)).over(Window.partitionBy("source"))))
+    exports = valid_exports(listing)
+    totals = exports.groupBy("source").agg(F.count(F.lit(1)).alias("_total"))
+    ranked = rank_exports(exports).join(totals, "source")
     return (ranked.where(F.col("posicao") <= k)
             .select("source", "posicao", "path", FILE_TIME,
                     (F.col("posicao") == 1).alias("selecionado"),
@@ -221,8 +222,8 @@ def new_files(listing: DataFrame, t0: dt.datetime, t1: dt.datetime) -> DataFrame
     finished = F.lit(False)
     for suffix in FINISHED_SUFFIXES:
         finished = finished | F.col("nome").endswith(suffix)
-    candidates = (appeared.where(~partial)
-                  .withColumn("_finished", finished)
-                  .withColumn("_any_finished", F.max("_finished").over(Window.partitionBy("source"))))
+    candidates = appeared.where(~partial).withColumn("_finished", finished)
+    preference = candidates.groupBy("source").agg(F.max("_finished").alias("_any_finished"))
+    candidates = candidates.join(preference, "source")
     return (candidates.where(F.col("_finished") | ~F.col("_any_finished"))
             .select("source", "path", file_time().alias(FILE_TIME)))

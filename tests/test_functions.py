@@ -122,3 +122,19 @@ def test_validation_of_empty_and_header_only_exports(spark):
     assert rows[1].encoding == "utf-8" and rows[1].linhas == 0 and not rows[1].valido
     assert len(rows[1].colunas_faltando) == 13
     assert rows[2].colunas_faltando[0] == "Classficação Categoria" and not rows[2].valido
+
+
+def test_exact_median_over_ranges_matches_python(spark):
+    import random
+    import statistics
+
+    from cashlake.operators.analytics import exact_median
+
+    rng = random.Random(7)
+    rows = [("hot", float(rng.randint(0, 500))) for _ in range(3001)]
+    rows += [("even", float(x)) for x in (5, 1, 9, 3)] + [("one", 4.0)] + [("same", 2.0)] * 6
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: (r.m, r._n) for r in exact_median(df, ["g"], "x", "m", ranges=7).collect()}
+    for group in ("hot", "even", "one", "same"):
+        xs = [x for g, x in rows if g == group]
+        assert got[group] == (statistics.median(xs), len(xs))
