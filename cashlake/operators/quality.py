@@ -97,31 +97,43 @@ def referential_integrity_check(silver: DataFrame, fact: DataFrame,
                                 dimensions: dict[str, DataFrame]) -> DataFrame:
     """PASS/FAIL checks of a star schema: every fact key exists in its dimension, every
     dimension key is unique and within 1..n, fact rows equal ledger rows, and the fact's
-    amount total equals the ledger's."""
-    checks = []
+    amount total equals the ledger's.
+
+    All eight key lookups come from one pass over the fact: each row yields its (key
+    name, key value) pairs, which are counted per distinct key before they meet the
+    dimension keys, so only one row per key value is joined.
+    """
+    shorts = list(DIMENSION_KEYS)
+    pairs = F.array(*[F.struct(F.lit(x).alias("nome"), F.col(f"sk_{x}").alias("chave")) for x in shorts])
+    fact_keys = (fact.select(F.inline(pairs)).where(F.col("chave").isNotNull())
+                 .groupBy("nome", "chave").agg(F.count(F.lit(1)).alias("_n")))
+    dim_keys = None
     for short, table in DIMENSION_KEYS.items():
-        key = f"sk_{short}"
-        dim_keys = dimensions[table].select(key)
-        # Orphans: fact keys absent from the dimension, counted per distinct key first so
-        # that only one row per key meets the dimension.
-        per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        orphans = per_key.join(dim_keys, key, "left_anti").agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).alias("violacoes"))
-        checks.append(orphans.select(F.lit(f"fk_{short}").alias("verificacao"), "violacoes"))
-        size = dim_keys.agg(F.count(F.lit(1))).scalar()
-        per_dim_key = dim_keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        outside = (F.col("_n") > 1) | (F.col(key) < 1) | (F.col(key) > size)
-        bad = per_dim_key.agg(F.coalesce(F.sum(F.when(outside, F.col("_n"))), F.lit(0)).alias("violacoes"))
-        checks.append(bad.select(F.lit(f"pk_{short}").alias("verificacao"), "violacoes"))
-    fact_rows = fact.agg(F.count(F.lit(1))).scalar()
-    checks.append(silver.agg(F.count(F.lit(1)).alias("s")).select(
-        F.lit("linhas_fato").alias("verificacao"), F.abs(fact_rows - F.col("s")).alias("violacoes")))
-    fact_total = fact.agg(F.sum("valor")).scalar()
-    checks.append(silver.agg(F.sum(parse_amount("valor_texto")).alias("s")).select(
-        F.lit("total_valor").alias("verificacao"),
-        F.when(F.col("s").eqNullSafe(fact_total), F.lit(0)).otherwise(F.lit(1)).alias("violacoes")))
-    result = checks[0]
-    for check in checks[1:]:
-        result = result.unionByName(check)
-    return result.select("verificacao", F.col("violacoes").cast("bigint").alias("violacoes"),
-                         F.when(F.col("violacoes") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("resultado"))
+        keys = dimensions[table].select(F.lit(short).alias("nome"), F.col(f"sk_{short}").alias("chave"))
+        dim_keys = keys if dim_keys is None else dim_keys.unionByName(keys)
+    orphans = (fact_keys.join(dim_keys.distinct(), ["nome", "chave"], "left_anti")
+               .groupBy("nome").agg(F.sum("_n").alias("violacoes"))
+               .select(F.concat(F.lit("fk_"), F.col("nome")).alias("verificacao"), "violacoes"))
+    per_key = dim_keys.groupBy("nome", "chave").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = per_key.groupBy("nome").agg(F.sum("_n").alias("_size"))
+    outside = (F.col("_n") > 1) | (F.col("chave") < 1) | (F.col("chave") > F.col("_size"))
+    bad_keys = (per_key.join(sizes, "nome").groupBy("nome")
+                .agg(F.sum(F.when(outside, F.col("_n")).otherwise(F.lit(0))).alias("violacoes"))
+                .select(F.concat(F.lit("pk_"), F.col("nome")).alias("verificacao"), "violacoes"))
+    fact_totals = fact.agg(F.struct(F.count(F.lit(1)).alias("rows"), F.sum("valor").alias("total"))).scalar()
+    ledger_totals = silver.agg(F.count(F.lit(1)).alias("s_rows"),
+                               F.sum(parse_amount("valor_texto")).alias("s_total"))
+    totals = ledger_totals.withColumns({"f_rows": fact_totals.getField("rows"),
+                                        "f_total": fact_totals.getField("total")})
+    totals = totals.select(F.inline(F.array(
+        F.struct(F.lit("linhas_fato").alias("verificacao"), F.abs(F.col("f_rows") - F.col("s_rows")).alias("violacoes")),
+        F.struct(F.lit("total_valor").alias("verificacao"),
+                 F.when(F.col("f_total").eqNullSafe(F.col("s_total")), F.lit(0)).otherwise(F.lit(1))
+                  .cast("bigint").alias("violacoes")))))
+    names = [f"{kind}_{x}" for x in shorts for kind in ("fk", "pk")] + ["linhas_fato", "total_valor"]
+    every = silver.sparkSession.createDataFrame([(n,) for n in names], "verificacao string")
+    found = orphans.unionByName(bad_keys).unionByName(totals)
+    result = every.join(found, "verificacao", "left")
+    violations = F.coalesce(F.col("violacoes"), F.lit(0)).cast("bigint")
+    return result.select("verificacao", violations.alias("violacoes"),
+                         F.when(violations == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("resultado"))

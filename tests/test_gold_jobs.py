@@ -39,3 +39,27 @@ def test_empty_ledger_writes_nothing(spark, tmp_path):
     with pytest.raises(EmptyFact):
         silver_to_gold(spark, empty, str(tmp_path / "lake"), ledger.AS_OF)
     assert not (tmp_path / "lake").exists()
+
+
+def test_integrity_checks_catch_broken_schemas(spark):
+    from pyspark.sql import functions as F
+
+    from cashlake.operators.dimensions import build_star_dimensions
+    from cashlake.operators.facts import build_fact
+    from cashlake.operators.quality import referential_integrity_check
+
+    ledger_rows = spark.read.parquet(f"{SF}/silver_ledger.parquet")
+    dims = build_star_dimensions(ledger_rows)
+    fact = build_fact(ledger_rows, ledger.AS_OF, dims)
+    broken = dict(dims)
+    broken["dim_conta"] = dims["dim_conta"].where("sk_conta <> 1")
+    broken["dim_tipo_lancamento"] = dims["dim_tipo_lancamento"].unionByName(dims["dim_tipo_lancamento"].limit(1))
+    short_fact = fact.where(F.col("row_ord") != fact.agg(F.min("row_ord")).scalar())
+    result = {r.verificacao: (r.violacoes, r.resultado)
+              for r in referential_integrity_check(ledger_rows, short_fact, broken).collect()}
+    accounts_one = short_fact.where("sk_conta = 1").count()
+    assert result["fk_conta"] == (accounts_one, "FAIL")
+    assert result["pk_tipo_lancamento"][1] == "FAIL"
+    assert result["linhas_fato"] == (1, "FAIL")
+    assert result["fk_fornecedor"] == (0, "PASS")
+    assert len(result) == 18
