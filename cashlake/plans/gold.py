@@ -21,7 +21,7 @@ from cashlake.operators.dimensions import STAR_DIMENSIONS, build_star_dimensions
 from cashlake.operators.facts import FACT_TABLE, build_fact
 from cashlake.operators.manifest import freshness_check
 from cashlake.operators.quality import null_key_profile
-from cashlake.sources.layers import read_layer, write_json_record, write_table
+from cashlake.sources.layers import read_layer, write_json_record, write_layer
 
 log = logging.getLogger(__name__)
 
@@ -34,17 +34,6 @@ class EmptyFact(RuntimeError):
     """The fact would have no rows; nothing is written."""
 
 
-def table_stats(tables: dict[str, DataFrame]) -> DataFrame:
-    """``tabela, num_linhas, colunas`` for each table, one small aggregate per table."""
-    rows = None
-    for name, df in tables.items():
-        row = df.agg(F.count(F.lit(1)).cast("bigint").alias("num_linhas")).select(
-            F.lit(name).alias("tabela"), "num_linhas",
-            F.array(*[F.lit(c) for c in df.columns]).alias("colunas"))
-        rows = row if rows is None else rows.unionByName(row)
-    return rows
-
-
 def run_manifest(stats: DataFrame, as_of: dt.datetime, bucket: str = BUCKET,
                  base_path: str = GOLD_DIR + "/") -> DataFrame:
     """One-row run manifest: processing time, bucket, base path, and row count and columns
@@ -97,15 +86,16 @@ def silver_to_gold(spark: SparkSession, silver: DataFrame, lake_dir: str, as_of:
     if silver.isEmpty():
         raise EmptyFact("the refined ledger has no rows; no modelled table is written")
     version = f"{lake_dir}/{GOLD_DIR}/v={as_of.strftime('%Y%m%d_%H%M%S')}_{uuid.uuid4().hex[:8]}"
-    for name, df in build_star_dimensions(silver).items():
-        write_table(df, f"{version}/{name}")
+    written = [write_layer(df, f"{version}/{name}") for name, df in build_star_dimensions(silver).items()]
     dims = {name: spark.read.parquet(f"{version}/{name}") for name in STAR_DIMENSIONS}
-    write_table(build_fact(silver, as_of, dims), f"{version}/{FACT_TABLE}")
+    written.append(write_layer(build_fact(silver, as_of, dims), f"{version}/{FACT_TABLE}"))
     fact = spark.read.parquet(f"{version}/{FACT_TABLE}")
     for row in null_key_profile(fact).where("alerta").collect():
         log.warning("fact column %s has %s null keys (%s%%)", row.coluna, row.nulos, row.percentual)
-    tables = {**dims, FACT_TABLE: fact}
-    stats = table_stats(tables)
+    # Row counts were observed during the writes; the stats table is built from them.
+    stats = spark.createDataFrame(
+        [(w["path"].rsplit("/", 1)[-1], w["rows"], w["columns"]) for w in written],
+        "tabela string, num_linhas bigint, colunas array<string>")
     write_json_record(run_manifest(stats, as_of), f"{version}/metadata.json")
     write_json_record(spark.createDataFrame([(version, as_of.isoformat())], "versao string, data string"),
                       f"{lake_dir}/{GOLD_DIR}/{CURRENT_MARKER}")

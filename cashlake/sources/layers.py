@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 class MissingLayer(FileNotFoundError):
@@ -14,6 +18,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("compression", "snappy").parquet(path)
 
 
+def write_layer(df: DataFrame, path: str) -> dict:
+    """Write ``df`` like ``write_table`` and return what was written: path, row count,
+    column names and write time. The row count is observed while the rows are written,
+    so no second pass counts them."""
+    observation = Observation(f"write-{uuid.uuid4().hex[:8]}")
+    write_table(df.observe(observation, F.count(F.lit(1)).alias("rows")), path)
+    return {"path": path, "rows": observation.get["rows"], "columns": list(df.columns),
+            "written_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)}
+
+
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """A written layer; a missing one is an explicit error rather than an empty table."""
     try:
