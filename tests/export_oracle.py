@@ -129,3 +129,37 @@ def snapshot_diff(tables_dir: str) -> list[tuple]:
             if d:
                 out.append((folder, "novo" if d > 0 else "removido", abs(d), line[0], line[10], line[9], line[11], line[12], line[4]))
     return out
+
+
+def item_label_history(tables_dir: str) -> list[tuple]:
+    """Type 2 label versions per folder and item code across exports in time order."""
+    import collections
+
+    listing = pq.read_table(f"{tables_dir}/landed_objects.parquet").to_pylist()
+    per = collections.defaultdict(list)
+    for o in listing:
+        parts = o["path"].split("/")
+        if len(parts) == 3 and parts[0] == "bronze" and parts[2].endswith(".csv") and o["size_bytes"] > 0:
+            per[parts[1]].append((o["created_at"] or o["updated_at"], o["path"], o["object_id"]))
+    lines = collections.defaultdict(list)
+    for row in ledger_lines(tables_dir):
+        lines[row[0]].append(row)
+    out = []
+    for folder, files in per.items():
+        files.sort(key=lambda f: (f[0], f[1]))
+        versions = collections.defaultdict(list)
+        for t, _, object_id in files:
+            seen = {}
+            for row in sorted(lines[object_id], key=lambda r: r[1]):
+                code, label = row[6], row[7]
+                if code is not None and code not in seen:
+                    seen[code] = label
+            for code, label in seen.items():
+                history = versions[code]
+                if not history or history[-1][1] != label:
+                    history.append((t, label))
+        for code, history in versions.items():
+            for i, (t, label) in enumerate(history):
+                until = history[i + 1][0] if i + 1 < len(history) else None
+                out.append((folder, code, label, t, until, until is None))
+    return out
