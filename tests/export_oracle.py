@@ -163,3 +163,70 @@ def item_label_history(tables_dir: str) -> list[tuple]:
                 until = history[i + 1][0] if i + 1 < len(history) else None
                 out.append((folder, code, label, t, until, until is None))
     return out
+
+
+def parse_date(text):
+    """d/M/yyyy or yyyy-MM-dd with optional HH:mm:ss, else None (plain Python)."""
+    import datetime as dt
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{2}):(\d{2}):(\d{2}))?", text)
+    if m:
+        d, mo, y = int(m[1]), int(m[2]), int(m[3])
+    else:
+        m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?", text)
+        if not m:
+            return None
+        y, mo, d = int(m[1]), int(m[2]), int(m[3])
+    try:
+        return dt.datetime(y, mo, d, int(m[4] or 0), int(m[5] or 0), int(m[6] or 0))
+    except ValueError:
+        return None
+
+
+def parse_amount(text):
+    import re
+    from decimal import Decimal
+
+    if text is None:
+        return None
+    digits = text.replace(".", "")
+    if not re.fullmatch(r"-?\d+(,\d{1,2})?", digits):
+        return None
+    return Decimal(digits.replace(",", "."))
+
+
+def _refined(value):
+    import unicodedata
+
+    from cashlake.functions.text import MISSING_TOKENS
+
+    if value is None or value in MISSING_TOKENS:
+        return ""
+    return "".join(c for c in unicodedata.normalize("NFKD", value) if ord(c) < 128)
+
+
+def validation(tables_dir: str) -> dict:
+    from cashlake.sources.exports import REQUIRED_HEADERS
+
+    out = {}
+    for object_id, content in contents(tables_dir):
+        encoding, bom, text = decode(content)
+        recs = records(text)
+        header, data = (recs[0], recs[1:]) if recs else ([], [])
+        long_ = sum(len(f) > len(header) for f in data)
+        short = sum(len(f) < len(header) for f in data)
+        missing = [h for h in REQUIRED_HEADERS if h not in header]
+        bad_dates = bad_values = 0
+        for f in data:
+            if len(f) > len(header):
+                continue
+            cell = {h: (f[i] if i < len(f) and f[i] != "" else None) for i, h in enumerate(header)}
+            d, v = _refined(cell.get("Data")), _refined(cell.get("Valor"))
+            bad_dates += d != "" and parse_date(d) is None
+            bad_values += v != "" and parse_amount(v) is None
+        out[object_id] = (encoding, bom, len(data), long_, short, missing, bad_dates, bad_values,
+                          not missing and len(data) > 0)
+    return out
