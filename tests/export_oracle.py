@@ -230,3 +230,20 @@ def validation(tables_dir: str) -> dict:
         out[object_id] = (encoding, bom, len(data), long_, short, missing, bad_dates, bad_values,
                           not missing and len(data) > 0)
     return out
+
+
+def selected_institutions(tables_dir: str) -> set[str]:
+    """Institutions whose folder holds at least one valid export."""
+    listing = pq.read_table(f"{tables_dir}/landed_objects.parquet").to_pylist()
+    sources = pq.read_table(f"{tables_dir}/portal_sources.parquet").to_pylist()
+    folders = set()
+    for o in listing:
+        parts = o["path"].split("/")
+        if len(parts) == 3 and parts[0] == "bronze" and parts[2].endswith(".csv") and o["size_bytes"] > 0:
+            folders.add(parts[1])
+    out = set()
+    for s in sources:
+        folder = s["folder"] or s["institution"].lower().replace(" ", "_").replace("ã", "a").replace("á", "a").replace("é", "e")
+        if folder in folders:
+            out.add(s["institution"])
+    return out

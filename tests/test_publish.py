@@ -58,3 +58,28 @@ def test_publish_layer_and_resume(spark):
     expected = conform_types(build_fact(silver(spark, SF), AS_OF))
     assert sorted(map(tuple, fact.select(*expected.columns).collect()), key=repr) == \
         sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_publish_layer_error_modes(spark):
+    from pyspark.sql import functions as F
+
+    from cashlake.plans.publish import publish_layer
+
+    good = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    # A table whose rows fail to compute, made up for the test.
+    bad = good.withColumn("v", F.raise_error(F.lit("broken input")))
+    status = {r.tabela_destino: (r.status, r.linhas_carregadas)
+              for r in publish_layer(spark, {"t_ok": good, "t_bad": bad, "t_ok2": good}, "errors_test").collect()}
+    assert status == {"errors_test.t_ok_rpa": ("loaded", 1), "errors_test.t_bad_rpa": ("failed", None),
+                      "errors_test.t_ok2_rpa": ("loaded", 1)}
+    with pytest.raises(Exception):
+        publish_layer(spark, {"t_bad": bad}, "errors_test", on_error="stop")
+
+
+def test_pipeline_stops_at_the_first_failing_layer(spark, tmp_path):
+    from cashlake.plans.pipeline import run_pipeline
+    from cashlake.sources.tables import read_table
+
+    listing, sources, raw = (read_table(spark, SF, n) for n in ("landed_objects", "portal_sources", "export_contents"))
+    report = run_pipeline(spark, listing, sources, raw, str(tmp_path / "empty-lake"), AS_OF, start_layer="gold").collect()
+    assert [(r.camada, r.linhas, r.status) for r in report] == [("gold", None, "failed")]
