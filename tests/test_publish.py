@@ -83,3 +83,27 @@ def test_pipeline_stops_at_the_first_failing_layer(spark, tmp_path):
     listing, sources, raw = (read_table(spark, SF, n) for n in ("landed_objects", "portal_sources", "export_contents"))
     report = run_pipeline(spark, listing, sources, raw, str(tmp_path / "empty-lake"), AS_OF, start_layer="gold").collect()
     assert [(r.camada, r.linhas, r.status) for r in report] == [("gold", None, "failed")]
+
+
+def test_resume_ignores_a_partly_written_older_layer(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cashlake.operators.dimensions import build_dimension
+    from cashlake.plans.gold import GOLD_DIR, silver_to_gold
+    from cashlake.plans.publish import resume_from_silver
+    from cashlake.sources.layers import write_table
+
+    lake = str(tmp_path / "lake")
+    ledger_rows = silver(spark, SF)
+    older = ledger_rows.where(F.col("row_ord") % 3 == 0)
+    silver_to_gold(spark, older, lake, AS_OF)
+    # A stopped run that wrote only two tables of a new version, made up for the test.
+    partial = f"{lake}/{GOLD_DIR}/v=partial"
+    write_table(build_dimension(older, "dim_fornecedor"), f"{partial}/dim_fornecedor")
+    write_table(build_dimension(older, "dim_conta"), f"{partial}/dim_conta")
+    fact = resume_from_silver(spark, ledger_rows, lake, AS_OF, "resume_test")
+    expected = conform_types(build_fact(ledger_rows, AS_OF))
+    assert sorted(map(tuple, fact.select(*expected.columns).collect()), key=repr) == \
+        sorted(map(tuple, expected.collect()), key=repr)
+    suppliers = spark.table("resume_test.dim_fornecedor_rpa")
+    assert fact.join(suppliers, "sk_fornecedor", "left_anti").count() == 0
