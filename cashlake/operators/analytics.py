@@ -215,7 +215,7 @@ def recurring_payments(silver: DataFrame, min_months: int = 6) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate aggregates
 
-def approx_distinct_suppliers(silver: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_suppliers(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct non-empty suppliers per institution (HyperLogLog++)."""
     return silver.groupBy("instituicao").agg(
         F.approx_count_distinct(F.nullif(F.col("fornecedor"), F.lit("")), rsd).cast("double").alias("fornecedores"))
