@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cashlake.functions.parsing import parse_amount, parse_entry_date
 from cashlake.operators.dimensions import UNALLOCATED_CODE, with_default
+from cashlake.operators.keys import range_index
 from cashlake.operators.reports import OUTFLOW, monthly_flows
 
 
@@ -152,7 +153,7 @@ def exact_median(values: DataFrame, group_cols: list[str], value_col: str, name:
         F.sum("_c").alias("_n"))
     v = F.col(value_col)
     ranged = (counts.join(cuts, group_cols)
-              .withColumn("_r", F.array_position(F.sort_array(F.concat(F.col("_cuts"), F.array(v))), v) - 1)
+              .withColumn("_r", range_index(v, F.col("_cuts")))
               .drop("_cuts"))
     per_range = ranged.groupBy(*group_cols, "_r").agg(F.sum("_c").alias("_rc"), F.first("_n").alias("_n"))
     before = F.coalesce(F.sum("_rc").over(Window.partitionBy(*group_cols).orderBy("_r")

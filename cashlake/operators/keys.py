@@ -15,6 +15,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_RANGES = 64
+MAX_RANGES = 512
+
+
+def default_ranges(spark) -> int:
+    """Ranges to number in parallel: the shuffle partition count, within [2, MAX_RANGES]
+    (a non-numeric setting such as 'auto' gives ``DEFAULT_RANGES``)."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_RANGES))
+    count = int(setting) if str(setting).isdigit() else DEFAULT_RANGES
+    return max(2, min(count, MAX_RANGES))
+
+
+def range_index(position: Column, cuts: Column) -> Column:
+    """Index of the range holding ``position``: how many of the ascending ``cuts`` lie
+    below it (one linear pass over a short array)."""
+    return F.size(F.filter(cuts, lambda cut: cut < position))
 
 
 def dense_keys(members: DataFrame, order_col: str, key_col: str,
@@ -24,29 +39,23 @@ def dense_keys(members: DataFrame, order_col: str, key_col: str,
     ``tie_breakers``), without gaps; with ``group_cols``, numbering restarts in each group
     (a handful of groups, such as the dimensions of one model).
 
-    ``ranges`` is the number of independently numbered ranges per group; it defaults to
-    the session's shuffle partition count, so a dimension with millions of members is
-    numbered in parallel while a tiny one costs a handful of rows per range.
+    ``ranges`` is the number of independently numbered ranges per group (by default the
+    shuffle partition count, capped), so a dimension with millions of members is numbered
+    in parallel while a tiny one costs a handful of rows per range.
     """
-    spark = members.sparkSession
     if ranges is None:
-        ranges = max(2, int(spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_RANGES))))
+        ranges = default_ranges(members.sparkSession)
     groups = list(group_cols)
+    if not groups:
+        members = members.withColumn("_group", F.lit(0))
+        groups = ["_group"]
     fractions = [i / ranges for i in range(1, ranges)]
-    cut_points = F.percentile_approx(order_col, fractions, 10_000)
-    if groups:
-        # One row of cuts per group.
-        cuts = members.groupBy(*groups).agg(cut_points.alias("_cuts"))
-        with_cuts = members.join(F.broadcast(cuts), groups)
-    else:
-        with_cuts = members.withColumn("_cuts", members.agg(cut_points).scalar())
-    # Range index = number of cuts below the member's position: where the position lands
-    # among the sorted cuts (the first equal value counts as above it).
-    position = F.col(order_col)
-    ordered = with_cuts.withColumn(
-        "_range",
-        F.array_position(F.sort_array(F.concat(F.col("_cuts"), F.array(position))), position) - 1,
-    ).drop("_cuts")
+    # One row of cut points per group, shipped to every task: bounded by the group count.
+    cuts = members.groupBy(*groups).agg(
+        F.percentile_approx(order_col, fractions, 10_000).alias("_cuts"))
+    ordered = (members.join(F.broadcast(cuts), groups)
+               .withColumn("_range", range_index(F.col(order_col), F.col("_cuts")))
+               .drop("_cuts"))
     order = [F.col(order_col)] + [F.col(c) for c in tie_breakers]
     numbered = ordered.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*groups, "_range").orderBy(*order)))
@@ -60,9 +69,10 @@ def dense_keys(members: DataFrame, order_col: str, key_col: str,
         ).alias("_offset"),
     )
     # One row per group and range: bounded by the group count times ``ranges``.
-    return (numbered.join(F.broadcast(offsets), [*groups, "_range"])
-            .withColumn(key_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_range", "_local", "_offset"))
+    keyed = (numbered.join(F.broadcast(offsets), [*groups, "_range"])
+             .withColumn(key_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
+             .drop("_range", "_local", "_offset"))
+    return keyed.drop("_group") if not group_cols else keyed
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_col: str,
