@@ -194,15 +194,11 @@ def star_dimensions_from_members(keyed: DataFrame) -> dict[str, DataFrame]:
     return {name: dims[name] for name in STAR_DIMENSIONS}
 
 
-def build_star_dimensions(silver: DataFrame, blank_as_null: bool = True,
-                          materialize: bool = True) -> dict[str, DataFrame]:
+def build_star_dimensions(silver: DataFrame, blank_as_null: bool = True) -> dict[str, DataFrame]:
     """The eight dimensions of the published model, by table name, from one pass over
-    the ledger. With ``materialize`` the keyed members are checkpointed (written to the
-    session's checkpoint folder) so the eight tables read them instead of each
-    recomputing the pass."""
+    the ledger. Numbering writes the keyed members once, so the eight tables read them
+    back instead of each recomputing the pass."""
     keyed = dense_keys(star_members(silver, blank_as_null), ORDER_COL, "_key", group_cols=["dim"])
-    if materialize:
-        keyed = keyed.checkpoint(eager=True)
     return star_dimensions_from_members(keyed)
 
 

@@ -2,9 +2,9 @@
 
 Keys number the distinct members 1..n in order of the row where each first appears.
 Numbering happens after aggregation, so only members (not ledger rows) are sorted, and it
-never funnels them through one task: members are cut into ranges at approximate quantiles
-of their first-appearance position, each range is numbered by its own task, and a small
-table of range sizes (one row per range) supplies each range's offset.
+never funnels them through one task: members are range-partitioned by position, sorted
+within each range and written once (so every row's range and place in it are fixed), and
+a small table of range sizes (one row per range) supplies each range's offset.
 """
 
 from __future__ import annotations
@@ -36,43 +36,30 @@ def dense_keys(members: DataFrame, order_col: str, key_col: str,
                tie_breakers: Sequence[str] = (), ranges: int | None = None,
                group_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``key_col`` numbering the rows of ``members`` 1..n by ``order_col`` (then
-    ``tie_breakers``), without gaps; with ``group_cols``, numbering restarts in each group
-    (a handful of groups, such as the dimensions of one model).
+    ``tie_breakers``), without gaps; with ``group_cols``, numbering restarts in each group.
 
-    ``ranges`` is the number of independently numbered ranges per group (by default the
-    shuffle partition count, capped), so a dimension with millions of members is numbered
-    in parallel while a tiny one costs a handful of rows per range.
+    Members are range-partitioned into ``ranges`` partitions by (groups, order) and sorted
+    within them; each row's partition and index are recorded and the result is
+    checkpointed, so later reads see the same placement. A row's key is the count of its
+    group's members in earlier partitions plus its place within its own partition.
     """
     if ranges is None:
         ranges = default_ranges(members.sparkSession)
     groups = list(group_cols)
-    if not groups:
-        members = members.withColumn("_group", F.lit(0))
-        groups = ["_group"]
-    fractions = [i / ranges for i in range(1, ranges)]
-    # One row of cut points per group, shipped to every task: bounded by the group count.
-    cuts = members.groupBy(*groups).agg(
-        F.percentile_approx(order_col, fractions, 10_000).alias("_cuts"))
-    ordered = (members.join(F.broadcast(cuts), groups)
-               .withColumn("_range", range_index(F.col(order_col), F.col("_cuts")))
-               .drop("_cuts"))
-    order = [F.col(order_col)] + [F.col(c) for c in tie_breakers]
-    numbered = ordered.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*groups, "_range").orderBy(*order)))
-    sizes = ordered.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        *groups, "_range",
-        F.coalesce(
-            F.sum("_size").over(Window.partitionBy(*groups).orderBy("_range")
-                                .rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    # One row per group and range: bounded by the group count times ``ranges``.
-    keyed = (numbered.join(F.broadcast(offsets), [*groups, "_range"])
-             .withColumn(key_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
-             .drop("_range", "_local", "_offset"))
-    return keyed.drop("_group") if not group_cols else keyed
+    order = [*groups, order_col, *tie_breakers]
+    placed = (members.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_index", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    stats = placed.groupBy(*groups, "_part").agg(
+        F.min("_index").alias("_start"), F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(*groups, "_part", "_start",
+                           F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    # One row per group and partition: bounded by the group count times ``ranges``.
+    return (placed.join(F.broadcast(offsets), [*groups, "_part"])
+            .withColumn(key_col, (F.col("_offset") + F.col("_index") - F.col("_start") + 1).cast("bigint"))
+            .drop("_part", "_index", "_start", "_offset"))
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_col: str,
