@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashlake.functions.parsing import parse_entry_date
-from cashlake.operators.keys import dense_keys, first_appearance, keep_first, keep_last
+from cashlake.operators.keys import dense_keys, fetch_by_position, first_appearance
 
 # Default member labels, written with accents as the published tables show them.
 NOT_PROVIDED = "Não Informado"
@@ -103,12 +103,19 @@ def build_category_dimension(silver: DataFrame, labels_from: str = "first",
     """One member per item code (its business key); rows without a code share the
     ``NAO_ALOCADO`` member. Labels come from the code's first row (``labels_from='first'``)
     or, for a type 1 dimension that overwrites old labels, its last row (``'last'``).
-    Keys always follow the code's first appearance."""
+    Keys always follow the code's first appearance.
+
+    Codes are found by a hash aggregation of positions only; after numbering, the labels
+    of the chosen rows are fetched by position."""
     rows = _defaulted_category_rows(silver, blank_as_null)
-    pick = keep_first if labels_from == "first" else keep_last
-    members = pick(rows, ["codigo_item"], ORDER_COL, CATEGORY_COLUMNS)
+    members = rows.groupBy("codigo_item").agg(
+        F.min(ORDER_COL).alias(ORDER_COL), F.max(ORDER_COL).alias("_last"))
     keyed = dense_keys(members, ORDER_COL, "sk_categoria")
-    return keyed.select(
+    label_at = ORDER_COL if labels_from == "first" else "_last"
+    labelled = fetch_by_position(
+        keyed.select("sk_categoria", "codigo_item", F.col(label_at).alias("_at")),
+        rows.select(F.col(ORDER_COL).alias("_at"), *CATEGORY_COLUMNS), "_at")
+    return labelled.select(
         "sk_categoria", F.col("codigo_item").alias("fk_categoria"), "codigo_categoria",
         "descricao_categoria", "codigo_item", "descricao_item")
 
@@ -150,15 +157,13 @@ def build_dimension(silver: DataFrame, name: str, blank_as_null: bool = True) ->
 
 _STAR_LABELS = ("dim_instituicao", "dim_tipo_lancamento", "dim_conta", "dim_centro_custo",
                 "dim_forma_pagamento", "dim_fornecedor")
-_CATEGORY_ATTRS = "struct<codigo_categoria:string,descricao_categoria:string,descricao_item:string>"
 
 
 def star_members(silver: DataFrame, blank_as_null: bool = True) -> DataFrame:
     """Every member of the eight model dimensions with its first position, from one scan:
     each ledger row yields one (dimension, member) entry per dimension, and one partial
     then final hash aggregation keeps each member's first position. Time members are
-    carried as their ISO text. Item codes then fetch the labels of their first row by
-    joining those positions back to the ledger."""
+    carried as their ISO text."""
     entries = [F.struct(F.lit(name).alias("dim"), LABEL_DIMENSIONS[name].member(blank_as_null).alias("member"))
                for name in _STAR_LABELS]
     entries.append(F.struct(F.lit("dim_categoria").alias("dim"), category_item_code(blank_as_null).alias("member")))
@@ -166,17 +171,12 @@ def star_members(silver: DataFrame, blank_as_null: bool = True) -> DataFrame:
                             parse_entry_date("data_texto").cast("string").alias("member")))
     exploded = silver.select(F.col(ORDER_COL), F.inline(F.array(*entries)))
     exploded = exploded.where((F.col("dim") != "dim_tempo") | F.col("member").isNotNull())
-    members = exploded.groupBy("dim", "member").agg(F.min(ORDER_COL).alias(ORDER_COL))
-    labels = _defaulted_category_rows(silver, blank_as_null).select(
-        ORDER_COL, F.struct(*CATEGORY_COLUMNS).alias("attrs"))
-    firsts = members.where(F.col("dim") == "dim_categoria").join(labels, ORDER_COL)
-    others = members.where(F.col("dim") != "dim_categoria").withColumn(
-        "attrs", F.lit(None).cast(_CATEGORY_ATTRS))
-    return others.unionByName(firsts)
+    return exploded.groupBy("dim", "member").agg(F.min(ORDER_COL).alias(ORDER_COL))
 
 
-def star_dimensions_from_members(keyed: DataFrame) -> dict[str, DataFrame]:
-    """Split keyed star members (``dim, member, attrs, _key``) into the eight tables."""
+def star_dimensions_from_members(keyed: DataFrame, category_labels: DataFrame) -> dict[str, DataFrame]:
+    """Split keyed star members (``dim, member, row_ord, _key``) into the eight tables;
+    ``category_labels`` holds the labels of each item code's first row by position."""
     def of(name: str) -> DataFrame:
         return keyed.where(F.col("dim") == name)
 
@@ -184,10 +184,10 @@ def star_dimensions_from_members(keyed: DataFrame) -> dict[str, DataFrame]:
     for name in _STAR_LABELS:
         spec = LABEL_DIMENSIONS[name]
         dims[name] = of(name).select(F.col("_key").alias(spec.key), F.col("member").alias(spec.label))
-    dims["dim_categoria"] = of("dim_categoria").select(
+    codes = of("dim_categoria").select("_key", "member", ORDER_COL)
+    dims["dim_categoria"] = fetch_by_position(codes, category_labels, ORDER_COL).select(
         F.col("_key").alias("sk_categoria"), F.col("member").alias("fk_categoria"),
-        F.col("attrs.codigo_categoria"), F.col("attrs.descricao_categoria"),
-        F.col("member").alias("codigo_item"), F.col("attrs.descricao_item"))
+        "codigo_categoria", "descricao_categoria", F.col("member").alias("codigo_item"), "descricao_item")
     data = F.col("member").cast("timestamp_ntz")
     dims["dim_tempo"] = of("dim_tempo").select(
         F.col("_key").alias("sk_tempo"), data.alias("data"), *calendar_attributes(data))
@@ -199,7 +199,8 @@ def build_star_dimensions(silver: DataFrame, blank_as_null: bool = True) -> dict
     the ledger. Numbering writes the keyed members once, so the eight tables read them
     back instead of each recomputing the pass."""
     keyed = dense_keys(star_members(silver, blank_as_null), ORDER_COL, "_key", group_cols=["dim"])
-    return star_dimensions_from_members(keyed)
+    labels = _defaulted_category_rows(silver, blank_as_null).select(ORDER_COL, *CATEGORY_COLUMNS)
+    return star_dimensions_from_members(keyed, labels)
 
 
 def merge_dimension_members(published: DataFrame, silver: DataFrame, spec: LabelDimension | str,

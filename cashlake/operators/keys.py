@@ -65,25 +65,36 @@ def dense_keys(members: DataFrame, order_col: str, key_col: str,
 def keep_first(df: DataFrame, keys: Sequence[str], order_col: str,
                columns: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the values of ``columns`` from the row with the smallest
-    ``order_col`` (unique per row), plus that smallest position as ``order_col``.
+    ``order_col``, plus that smallest position as ``order_col``.
 
     Unlike ``dropDuplicates`` the kept row is the earliest, not an arbitrary one. The
-    positions are found by a hash aggregation (partial per partition, so a hot key is
-    reduced before the shuffle) and the values are fetched by joining those positions
-    back, which avoids the sort-based aggregation that taking text by position needs.
+    aggregation is partial per partition, so a hot key costs one row per partition in the
+    shuffle whatever its size.
     """
-    firsts = df.groupBy(*keys).agg(F.min(order_col).alias(order_col))
-    values = df.select(F.col(order_col), *[F.col(c) for c in columns])
-    return firsts.join(values, order_col).select(*keys, *columns, order_col)
+    picked = F.min_by(F.struct(*[F.col(c) for c in columns]), F.col(order_col))
+    return (df.groupBy(*keys)
+            .agg(picked.alias("_first"), F.min(order_col).alias(order_col))
+            .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in columns], order_col))
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order_col: str,
               columns: Sequence[str]) -> DataFrame:
     """Like ``keep_first`` but values come from the row with the largest ``order_col``;
     ``order_col`` still carries the smallest position (first appearance)."""
-    bounds = df.groupBy(*keys).agg(F.min(order_col).alias(order_col), F.max(order_col).alias("_last"))
-    values = df.select(F.col(order_col).alias("_last"), *[F.col(c) for c in columns])
-    return bounds.join(values, "_last").select(*keys, *columns, order_col)
+    picked = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(order_col))
+    return (df.groupBy(*keys)
+            .agg(picked.alias("_last"), F.min(order_col).alias(order_col))
+            .select(*keys, *[F.col(f"_last.{c}").alias(c) for c in columns], order_col))
+
+
+def fetch_by_position(keyed: DataFrame, rows: DataFrame, position_col: str) -> DataFrame:
+    """Attach to each ``keyed`` member the ``rows`` row at its position (``position_col``
+    is unique in ``rows``). The members are few and already written, so they are shipped
+    to every task after a size check and ``rows`` is read once without a shuffle; beyond
+    the limit both sides are shuffled on the position."""
+    from cashlake.operators.joins import broadcast_if_small
+
+    return rows.join(broadcast_if_small(keyed), position_col)
 
 
 def first_appearance(df: DataFrame, member: Column, member_name: str,
