@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cashlake.functions.parsing import parse_amount, parse_entry_date
 from cashlake.operators import dimensions as dims

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashlake.functions.paths import last_segment
-from cashlake.sources.layers import write_table
 
 ORIGIN = "extracao_portal"
 LAYER = "bronze"
