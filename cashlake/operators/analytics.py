@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cashlake.functions.parsing import parse_amount, parse_entry_date
 from cashlake.operators.dimensions import UNALLOCATED_CODE, with_default
 from cashlake.operators.keys import range_index
+from cashlake.session import checkpoint
 from cashlake.operators.reports import OUTFLOW, monthly_flows
 
 
@@ -73,7 +74,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
         updated = (labels.unionByName(proposals).groupBy("node")
                    .agg(F.min("component").alias("component")))
         # Cut the lineage every round so the plan does not grow with the round count.
-        updated = updated.checkpoint(eager=True)
+        updated = checkpoint(updated)
         changed = updated.join(labels, ["node", "component"], "left_anti").limit(1).count()
         labels = updated
         if changed == 0:

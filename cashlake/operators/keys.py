@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cashlake.session import checkpoint
+
 DEFAULT_RANGES = 64
 MAX_RANGES = 512
 
@@ -49,8 +51,8 @@ def dense_keys(members: DataFrame, order_col: str, key_col: str,
     order = [*groups, order_col, *tie_breakers]
     placed = (members.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
-              .withColumn("_index", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .withColumn("_index", F.monotonically_increasing_id()))
+    placed = checkpoint(placed)
     stats = placed.groupBy(*groups, "_part").agg(
         F.min("_index").alias("_start"), F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
