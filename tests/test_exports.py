@@ -97,3 +97,16 @@ def test_fold_and_null_tokens_on_parsed_exports(spark):
         source = raw_odd[(row.object_id, row.linha)]
         for a, b in zip(row[2:], source[2:]):
             assert a == (None if b in MISSING_TOKENS else b)
+
+
+def test_encoding_edge_cases(spark):
+    # Made-up file contents for the test: a mark followed by Latin-1 bytes, an empty file,
+    # and a file whose invalid byte comes after valid UTF-8.
+    rows = [(1, b"\xef\xbb\xbfSa\xedda\n"), (2, b""), (3, "Saída".encode() + b"\xff\n"),
+            (4, b"\xef\xbb\xbf" + "Saída\r\n".encode())]
+    df = spark.createDataFrame(rows, "object_id bigint, content binary")
+    got = {r.object_id: (r.encoding, r.bom, r.texto) for r in decode_exports(df).collect()}
+    assert got[1] == ("latin-1", True, "Saída\n")
+    assert got[2] == ("utf-8", False, "")
+    assert got[3] == ("latin-1", False, "SaÃ\xadda\xff\n")
+    assert got[4] == ("utf-8", True, "Saída\r\n")
