@@ -133,3 +133,13 @@ ACCOUNT_LABEL_PARTS_SQL = f"""SELECT sk_conta, conta,
        WHEN starts_with(conta, 'CAIXA ') THEN 'CAIXA' END AS tipo,
   CASE WHEN regexp_matches(conta, {_ACCOUNT}) THEN regexp_extract(conta, {_ACCOUNT}, 3) END AS numero
 FROM ({sql.label_dimension_sql('conta', 'sk_conta', 'conta', 'Não Informado')})"""
+
+
+def signed_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger amounts signed by direction."""
+    return reports.signed_amounts(silver(spark, tables_dir))
+
+
+SIGNED_AMOUNTS_SQL = f"""SELECT row_ord, instituicao, tipo, v AS valor,
+  CAST(CASE WHEN tipo = 'Entrada' THEN abs(v) WHEN tipo = 'Saida' THEN -abs(v) END AS DECIMAL(18,2)) AS valor_assinado
+FROM (SELECT *, {sql.amount_sql('valor_texto')} AS v FROM silver_ledger)"""

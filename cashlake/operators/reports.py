@@ -232,3 +232,13 @@ def account_label_parts(dim_conta: DataFrame) -> DataFrame:
         F.when(matched, F.regexp_extract(label, ACCOUNT_PATTERN, 2))
          .when(label.startswith("CAIXA "), F.lit("CAIXA")).alias("tipo"),
         part(3).alias("numero"))
+
+
+def signed_amounts(silver: DataFrame) -> DataFrame:
+    """Each ledger row's amount with the sign of its direction: inflows positive, outflows
+    negative (whatever sign the export wrote), null for other types or unparsable amounts."""
+    valor = parse_amount("valor_texto")
+    signed = (F.when(F.col("tipo") == INFLOW, F.abs(valor))
+              .when(F.col("tipo") == OUTFLOW, -F.abs(valor)))
+    return silver.select("row_ord", "instituicao", "tipo", valor.alias("valor"),
+                         signed.cast("decimal(18,2)").alias("valor_assinado"))
