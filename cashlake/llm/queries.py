@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashlake.llm import bpe, exact_dedup, hamming_search, packing, token_counts, toxicity
+from cashlake.llm import bpe, exact_dedup, hamming_search, html_text, packing, token_counts, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,8 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     scores = toxicity.score_toxicity(docs, toxicity_model(spark, docs, tables_dir))
     return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return html_text.extract_text(table(spark, tables_dir, "pages"))
