@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashlake.llm import bpe, exact_dedup, hamming_search, html_text, packing, token_counts, toxicity
+from cashlake.llm import (bpe, exact_dedup, hamming_search, html_text, near_duplicates, packing, secret_scan, token_counts,
+                          toxicity)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +68,14 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every stored web page."""
     return html_text.extract_text(table(spark, tables_dir, "pages"))
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The groups of near copies among all documents."""
+    return near_duplicates.group_similar(table(spark, tables_dir, "documents"))
+
+
+def find_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every string in the documents that could be a secret, and whether it is."""
+    forest = secret_scan.fit_forest(secret_scan.example_findings(spark))
+    return secret_scan.scan_secrets(table(spark, tables_dir, "documents"), forest)

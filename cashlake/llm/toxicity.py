@@ -208,3 +208,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(scored, f"`{id_col}` {kind}, score double, predicted int")
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, whole, whose text scores below 0.5."""
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for window in text_windows(batch.column(text_col)):
+                yield batch.slice(window.first, window.rows).filter(pa.array(model.score(window) < 0.5))
+
+    return docs.mapInArrow(clean, docs.schema)
