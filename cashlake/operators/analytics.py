@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashlake.functions.parsing import parse_amount, parse_entry_date
+from cashlake.operators.components import connected_components
 from cashlake.operators.dimensions import UNALLOCATED_CODE, with_default
 from cashlake.operators.keys import range_index
-from cashlake.session import checkpoint
 from cashlake.operators.reports import OUTFLOW, monthly_flows
 
 
@@ -63,25 +63,6 @@ def _star_edges(groups: DataFrame, group_cols: list[str], node: str) -> DataFram
             .select(F.col(node).alias("a"), F.col("_root").alias("b")))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``node, component`` where component is the smallest node reachable, by repeated
-    min-label propagation; each round is one distributed join and aggregation."""
-    links = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = nodes.select(F.col("node"), F.col("node").alias("component"))
-    for _ in range(max_rounds):
-        proposals = (links.join(labels.withColumnRenamed("node", "b"), "b")
-                     .select(F.col("a").alias("node"), "component"))
-        updated = (labels.unionByName(proposals).groupBy("node")
-                   .agg(F.min("component").alias("component")))
-        # Cut the lineage every round so the plan does not grow with the round count.
-        updated = checkpoint(updated)
-        changed = updated.join(labels, ["node", "component"], "left_anti").limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
-
-
 def supplier_entity_resolution(silver: DataFrame, min_length: int = 10) -> DataFrame:
     """Clusters of supplier labels naming the same party: equal keys, or keys of at least
     ``min_length`` characters one edit apart, linked transitively."""
@@ -96,9 +77,9 @@ def supplier_entity_resolution(silver: DataFrame, min_length: int = 10) -> DataF
     insertion = (deletions.join(centres, "txt")
                  .where(F.length("txt") >= min_length)
                  .select(F.col("chave").alias("a"), F.col("txt").alias("b")))
-    components = connected_components(
-        substitution.unionByName(insertion), keys.select(F.col("chave").alias("node")))
-    clustered = labels.join(components.withColumnRenamed("node", "chave"), "chave")
+    components = connected_components(substitution.unionByName(insertion))
+    clustered = (labels.join(components.withColumnRenamed("node", "chave"), "chave", "left")
+                 .withColumn("component", F.coalesce("component", "chave")))
     summary = clustered.groupBy("component").agg(
         F.min("fornecedor").alias("grupo"), F.count(F.lit(1)).cast("bigint").alias("tamanho"))
     return clustered.join(summary, "component").select("fornecedor", "grupo", "tamanho")
