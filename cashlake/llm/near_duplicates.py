@@ -24,11 +24,16 @@ from cashlake.session import checkpoint
 WORDS = 5
 PERCENT = 75
 #: Sets under one signature up to which all of them are compared with each other.
-CROWD = 8
-#: Ids (8 bytes each) up to which a list of texts is shipped to every task.
+CROWD = 6
+#: Ids or signatures (8 bytes each) up to which a list of them is shipped to every task.
 SHIPPED_ROWS = 1_000_000
 
 
+def _shipped(values: DataFrame) -> DataFrame:
+    """A stored column of 8-byte values, for a join: sent to every task unless it is long."""
+    return F.broadcast(values) if values.count() <= SHIPPED_ROWS else values
+
+
 def _describe(docs: DataFrame, words: int) -> DataFrame:
     """For each text its number of shingles, the hash of their set, and a sketch of it."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,28 +58,25 @@ def _sign(docs: DataFrame, words: int, percent: int, every: bool = False) -> Dat
             avoid = batch.column("crowded") if "crowded" in batch.schema.names else None
             for window in text_windows(batch.column(1)):
                 shingles, bounds = shingle_sets(window, words)
-                nodes = set_hashes(shingles, bounds)
-                _, rows = np.unique(nodes, return_index=True)  # equal sets are signed once
+                nodes = set_hashes(shingles, bounds).view(np.int64)
                 found = [set_signatures(
                     shingles[bounds[r]:bounds[r + 1]], percent,
                     None if avoid is None else np.sort(np.array(avoid[window.first + r].as_py(), np.int64).view(np.uint64)), every)
-                    for r in rows.tolist()]
+                    for r in range(window.rows)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found).view(np.int64)),
-                     pa.array(np.repeat(nodes[rows].view(np.int64), [len(x) for x in found]))], ["signature", "node"])
+                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(nodes, [len(x) for x in found]))],
+                    ["signature", "node"])
 
     return docs.mapInArrow(sign, "signature long, node long")
 
 
 def _shared(signed: DataFrame) -> DataFrame:
-    """The rows of ``signed`` whose signature several sets have, once each."""
+    """The rows of ``signed`` whose signature other rows have too."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((2, 0), np.int64)  # the last row, whose successor is in the next batch
         told = False  # whether it shares its signature with the row before it
         for batch in batches:
             rows = np.hstack([held, np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])])
-            new = np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0)) if rows.shape[1] else np.zeros(0, bool)
-            rows = rows[:, new]
             if not rows.shape[1]:
                 continue
             same = rows[0, 1:] == rows[0, :-1]
@@ -85,22 +87,28 @@ def _shared(signed: DataFrame) -> DataFrame:
         if told:
             yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], ["signature", "node"])
 
-    ordered = signed.repartition(F.col("signature")).sortWithinPartitions("signature", "node")
+    # Sorted by one number, which is much faster than by two.
+    ordered = signed.repartition(F.col("signature")).sortWithinPartitions("signature")
     return ordered.mapInArrow(keep, "signature long, node long")
 
 
 class _Sets:
-    """The texts behind set hashes: ``nodes`` has one id for each set."""
+    """The texts behind set hashes: ``nodes`` has one id for each set, ``docs`` the text."""
 
     def __init__(self, docs: DataFrame, described: DataFrame, words: int, percent: int):
-        self.docs, self.words, self.percent = docs, words, percent
+        self.words, self.percent = words, percent
         self.nodes = checkpoint(described.where("n_shingles > 0").groupBy("node").agg(
-            F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")))
+            F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"), F.count(F.lit(1)).alias("_texts")))
+        # One text stands for each set, so that equal sets are signed once.
+        copies = (described.join(self.nodes.where("_texts > 1").select("node", F.col("id").alias("_kept")), "node")
+                  .where(F.col("id") != F.col("_kept")).select("id").distinct())
+        self.docs = docs.join(_shipped(checkpoint(copies)), "id", "left_anti")
 
     def texts(self, nodes: DataFrame) -> DataFrame:
         """``id``, ``text`` and further columns of ``nodes``, for the sets in its column ``node``."""
-        ids = checkpoint(nodes.join(self.nodes.select("node", "id"), "node").drop("node"))
-        return self.docs.join(F.broadcast(ids) if len(ids.columns) == 1 and ids.count() <= SHIPPED_ROWS else ids, "id")
+        found = checkpoint(nodes.join(self.nodes.select("node", "id"), "node").drop("node"))
+        texts = self.docs.join(_shipped(found.select("id")), "id")
+        return texts if len(found.columns) == 1 else texts.join(found, "id")
 
     def similar(self, pairs: DataFrame) -> DataFrame:
         """Those of the ``pairs`` (``a``, ``b``) that are similar enough. Sketches rule out most
@@ -151,10 +159,11 @@ def similar_links(docs: DataFrame, described: DataFrame, words: int, percent: in
     directly or over others."""
     sets = _Sets(docs, described, words, percent)
     count = F.count(F.lit(1)).over(Window.partitionBy("signature"))
-    first = checkpoint(_shared(_sign(docs, words, percent)))
+    first = checkpoint(_shared(_sign(sets.docs, words, percent)))
     sizes = first.groupBy("signature").count()
-    crowded = sizes.where(F.col("count") > CROWD).select("signature")
-    few = first.join(sizes.where(F.col("count") <= CROWD).select("signature"), "signature")
+    # The list is short beside the signatures, most of which then needn't be shuffled again.
+    crowded = _shipped(checkpoint(sizes.where(F.col("count") > CROWD).select("signature")))
+    few = first.join(crowded, "signature", "left_anti")
     # A similar pair either shares an uncrowded signature, or both sets have crowded ones. These
     # sets must know of all crowded signatures they could use, so that they rank them alike.
     affected = first.join(crowded, "signature").select("node").distinct()
@@ -214,4 +223,4 @@ def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     near copies stays."""
     groups = group_similar(docs, id_col, text_col)
     dropped = checkpoint(groups.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct())
-    return docs.join(F.broadcast(dropped) if dropped.count() <= SHIPPED_ROWS else dropped, id_col, "left_anti")
+    return docs.join(_shipped(dropped), id_col, "left_anti")

@@ -8,6 +8,8 @@ the elements that a set has there.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 from cashlake.llm.words import LOWER, TextWindow, hash_spans, mix64, split_words
@@ -63,6 +65,12 @@ def band_edges(largest: int) -> list[int]:
     return edges
 
 
+@lru_cache(maxsize=64)
+def partition_limits(partitions: int) -> np.ndarray:
+    """Where all partitions of the 64-bit domain but the first begin."""
+    return (np.arange(1, partitions, dtype=np.uint64) << np.uint64(32)) // np.uint64(partitions) << np.uint64(32)
+
+
 def parity_sketch(shingles: np.ndarray) -> bytes:
     """Whether each cell of a table holds an odd number of the set's elements. The sketches of
     two sets can't differ in more bits than the sets differ in elements."""
@@ -109,13 +117,17 @@ def set_signatures(shingles: np.ndarray, percent: int, crowded: np.ndarray | Non
         most = 2 * top * (100 - percent) // (100 + percent)  # that any pair of the band differs in
         differ = (size + min(top, largest)) * (100 - percent) // (100 + percent)
         partitions = int(most * SPARE) + 1
-        limits = (np.arange(1, partitions, dtype=np.uint64) << np.uint64(32)) // np.uint64(partitions) << np.uint64(32)
-        cuts = np.concatenate([[0], np.searchsorted(shingles, limits), [size]])
+        cuts = np.concatenate([[0], np.searchsorted(shingles, partition_limits(partitions)), [size]])
         counts = np.diff(cuts)
         content = mix64(sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(partitions, dtype=np.uint64))
         signatures = mix64(content + np.uint64(top))
-        full = np.zeros(partitions, bool)
+        if every or differ + 1 >= partitions:
+            out.append(signatures)
+            continue
+        # One number to rank by: crowded or not, few elements, and the signature's upper bits.
+        rank = (255 - np.minimum(counts, 255)).astype(np.uint64) << np.uint64(55) | signatures >> np.uint64(9)
         if crowded is not None and len(crowded):
             full = crowded[np.searchsorted(crowded, signatures).clip(max=len(crowded) - 1)] == signatures
-        out.append(signatures if every else signatures[np.lexsort((signatures, -counts, full))[:differ + 1]])
+            rank |= full.astype(np.uint64) << np.uint64(63)
+        out.append(signatures[np.argpartition(rank, differ)[:differ + 1]])
     return np.concatenate(out)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-WINDOW_BYTES = 2 << 20
+WINDOW_BYTES = 1 << 20
 #: Space and the control characters from tab to carriage return.
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
