@@ -11,13 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-first dates with 1-2 digit day and month, optionally followed by a time of day.
-DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})( \d{2}:\d{2}:\d{2})?$"
+DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})( \d{2}:\d{2}:\d{2})?\z"
 # ISO dates, optionally followed by a time of day.
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 # Amounts in Brazilian notation once every '.' (thousands mark) is removed: sign, digits,
 # and at most two decimals after a ','.
-AMOUNT_PATTERN = r"^-?\d+(,\d{1,2})?$"
+AMOUNT_PATTERN = r"^-?\d+(,\d{1,2})?\z"
 
 AMOUNT_TYPE = "decimal(18,2)"
 

@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 from cashlake.session import checkpoint
 
 DEFAULT_RANGES = 64
-MAX_RANGES = 512
 
 
 def default_ranges(spark) -> int:
-    """Ranges to number in parallel: the shuffle partition count, within [2, MAX_RANGES]
-    (a non-numeric setting such as 'auto' gives ``DEFAULT_RANGES``)."""
+    """Ranges to number in parallel: the shuffle partition count, two at least (a non-numeric setting such as 'auto' gives ``DEFAULT_RANGES``)."""
     setting = spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_RANGES))
     count = int(setting) if str(setting).isdigit() else DEFAULT_RANGES
-    return max(2, min(count, MAX_RANGES))
+    return max(2, count)
 
 
 def range_index(position: Column, cuts: Column) -> Column:

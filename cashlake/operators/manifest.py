@@ -24,6 +24,7 @@ from cashlake.functions.paths import (
     timestamp_from_stem,
 )
 from cashlake.functions.text import source_folder
+from cashlake.operators.keys import dense_keys
 
 FILE_TIME = "data_arquivo"
 GOLD_PREFIX = "gold/gold_rpa/"
@@ -185,10 +186,10 @@ def latest_version_per_table(listing: DataFrame) -> DataFrame:
     versions = table_versions(listing, (GOLD_PREFIX,))
     newest = (versions.withColumn("_n", F.row_number().over(newest_first("tabela")))
               .where(F.col("_n") == 1))
-    # One row per logical table, a few dozen at most: ranking them needs no partitioning.
-    overall = Window.orderBy(F.col(FILE_TIME).desc(), F.col("tabela").asc())
-    return newest.select("tabela", "path", FILE_TIME, "fonte",
-                         F.row_number().over(overall).cast("bigint").alias("posicao"))
+    # File names can make many logical tables, so they are ranked in ranges, not in one task.
+    age = F.timestamp_diff("MICROSECOND", F.col(FILE_TIME), F.lit("2100-01-01").cast("timestamp_ntz"))
+    ranked = dense_keys(newest.withColumn("_age", age), "_age", "posicao", tie_breakers=["tabela"])
+    return ranked.select("tabela", "path", FILE_TIME, "fonte", "posicao")
 
 
 def freshness_check(listing: DataFrame, as_of: dt.datetime,

@@ -216,7 +216,7 @@ def category_hierarchy(dim_categoria: DataFrame) -> DataFrame:
          .otherwise(F.lit("despesa")).alias("classe"))
 
 
-ACCOUNT_PATTERN = r"^(.+) (CC|APLICACAO|POUPANCA) ([0-9-]+)$"
+ACCOUNT_PATTERN = r"^(.+) (CC|APLICACAO|POUPANCA) ([0-9-]+)\z"
 
 
 def account_label_parts(dim_conta: DataFrame) -> DataFrame:

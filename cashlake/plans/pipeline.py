@@ -4,12 +4,14 @@ start at a later layer from what an earlier run stored in the same lake folder."
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cashlake.operators.facts import FACT_TABLE
 from cashlake.plans import bronze, gold, publish, silver
 
+LOG = logging.getLogger(__name__)
 LAYERS = ("bronze", "silver", "gold", "publish")
 REPORT_SCHEMA = "camada string, linhas bigint, status string"
 
@@ -17,7 +19,7 @@ REPORT_SCHEMA = "camada string, linhas bigint, status string"
 def run_pipeline(spark: SparkSession, listing: DataFrame, sources: DataFrame, contents: DataFrame,
                  lake_dir: str, as_of: dt.datetime, start_layer: str = "bronze") -> DataFrame:
     """Run the layers from ``start_layer`` on; one row per layer that ran with the rows it
-    produced. The first failure stops the run and is reported as ``failed``."""
+    produced. The first failure stops the run, is logged, and is reported as ``failed``."""
     if start_layer not in LAYERS:
         raise ValueError(f"start_layer must be one of {LAYERS}")
     report = []
@@ -38,6 +40,7 @@ def run_pipeline(spark: SparkSession, listing: DataFrame, sources: DataFrame, co
                 rows = spark.table(f"{publish.DATABASE}.{FACT_TABLE}{publish.SUFFIX}").count()
             report.append((layer, int(rows), "ok"))
         except Exception:
+            LOG.exception("The %s layer failed", layer)
             report.append((layer, None, "failed"))
             break
     return spark.createDataFrame(report, REPORT_SCHEMA)

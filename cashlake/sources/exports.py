@@ -50,7 +50,9 @@ SEPARATOR = ";"
 _QUOTED = r'(?:"(?:[^"]++|"")*+"|")?'
 # One record: fields separated by ';', each optionally opening with a quoted part that may
 # hold separators and line breaks; ends at a line end outside quotes or at the end of text.
-RECORD_PATTERN = (r"(" + _QUOTED + r"[^;\r\n]*+(?:;" + _QUOTED + r"[^;\r\n]*+)*+)(?:\r?\n|\z)")
+# A carriage return that no line feed follows is text.
+_PLAIN = r"(?:[^;\r\n]++|\r(?!\n))*+"
+RECORD_PATTERN = r"(" + _QUOTED + _PLAIN + r"(?:;" + _QUOTED + _PLAIN + r")*+)(?:\r?\n|\z)"
 # One field, matched after a ';' (a ';' is put in front of the record first, so that every
 # match is non-empty and empty fields are never skipped).
 FIELD_PATTERN = r";(" + _QUOTED + r"[^;]*+)"
@@ -99,17 +101,14 @@ def split_fields(record: Column) -> Column:
 
 
 def export_records(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per export: its header fields and its data records (blank lines skipped), in order.
-
-    The record list always ends with one empty match at the end of the text, which is
-    not a record and is removed.
-    """
-    every = F.regexp_extract_all(F.col("texto"), F.lit(RECORD_PATTERN), F.lit(1))
-    count = F.size(every) - 1
+    """Per export: its header fields and its data records, in order. Blank lines are skipped,
+    before the header too."""
+    every = F.filter(F.regexp_extract_all(F.col("texto"), F.lit(RECORD_PATTERN), F.lit(1)), lambda r: r != "")
+    count = F.size(every)
     return decoded.select(
         "object_id", *keep, "encoding", "bom",
         F.when(count >= 1, split_fields(F.element_at(every, 1))).alias("header"),
-        F.when(count >= 2, F.filter(F.slice(every, 2, count - 1), lambda r: r != ""))
+        F.when(count >= 2, F.slice(every, 2, count - 1))
          .otherwise(F.array().cast("array<string>")).alias("records"),
     )
 
