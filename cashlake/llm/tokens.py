@@ -73,7 +73,7 @@ class PieceEncoder:
 
     def encode(self, span: str) -> list[int]:
         """The ids of one span."""
-        plain = span.isascii()
+        plain = span.isascii() and span.isprintable()
         if not plain and not PLAIN.fullmatch(span) or any(x in span for x in self.specials):
             return self.tokenizer.encode(span, add_special_tokens=False).ids
         ids: list[int] = []
