@@ -154,9 +154,9 @@ def _pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
             .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
 
 
-def similar_links(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) between set hashes that connect all sets which are similar enough,
-    directly or over others."""
+def similar_groups(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` of all sets that are similar enough to another, directly or over
+    others; sets are given by their hashes."""
     sets = _Sets(docs, described, words, percent)
     count = F.count(F.lit(1)).over(Window.partitionBy("signature"))
     first = checkpoint(_shared(_sign(sets.docs, words, percent)))
@@ -179,6 +179,7 @@ def similar_links(docs: DataFrame, described: DataFrame, words: int, percent: in
     left, pivots = many.join(smallest.withColumnRenamed("pivot", "node"), ["signature", "node"], "left_anti"), CROWD
     while True:
         groups = connected_components(links)
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         left = checkpoint(left.select("signature", "node").join(groups, "node", "left")
                           .withColumn("component", F.coalesce("component", "node")))
         # Signatures whose sets are all connected by now have nothing to add.
@@ -187,15 +188,16 @@ def similar_links(docs: DataFrame, described: DataFrame, words: int, percent: in
                  .where("_groups > 1").select("signature", "_largest"))
         left = checkpoint(left.join(open_, "signature"))
         if left.isEmpty():
-            return links
+            return groups
         # Every set outside the largest group becomes a pivot in time, more of them each round.
         order = Window.partitionBy("signature").orderBy("node")
         chosen = (left.where(F.col("component") != F.col("_largest")).withColumn("_rank", F.row_number().over(order))
                   .where(F.col("_rank") <= pivots).select("signature", F.col("node").alias("pivot")))
         pairs = _pairs(left.join(chosen.select("signature").distinct(), "signature"), chosen.select("signature", "pivot"))
-        links = checkpoint(links.unionByName(sets.similar(pairs)))
+        # What is connected already goes on as one link for each set.
+        links = known.unionByName(sets.similar(pairs))
         left = left.join(chosen.select("signature", F.col("pivot").alias("node")), ["signature", "node"], "left_anti")
-        pivots *= 8
+        pivots *= 16
 
 
 def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
@@ -209,7 +211,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = checkpoint(_describe(texts, words))
-    groups = connected_components(similar_links(texts, described, words, percent))
+    groups = similar_groups(texts, described, words, percent)
     labelled = (described.select("id", "n_shingles", "node").join(groups, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
     smallest = labelled.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("_smallest"))
