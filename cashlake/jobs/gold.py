@@ -11,7 +11,7 @@ from cashlake.operators import quality
 from cashlake.operators.dimensions import build_star_dimensions
 from cashlake.operators.facts import build_fact
 from cashlake.plans import gold
-from cashlake.session import new_work_dir
+from cashlake.session import checkpoint, new_work_dir
 from cashlake.sources.tables import read_table
 
 
@@ -61,14 +61,17 @@ def reconcile_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def referential_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ledger, dims, fact = _star(spark, tables_dir)
-    return quality.referential_integrity_check(ledger, fact, dims)
+    ledger = silver(spark, tables_dir)
+    # The checks read each table more than once, so they read stored ones.
+    dims = {name: checkpoint(dim) for name, dim in build_star_dimensions(ledger).items()}
+    return quality.referential_integrity_check(ledger, checkpoint(build_fact(ledger, AS_OF, dims)), dims)
 
 
 def preview_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred fact rows with the smallest row_ord."""
-    _, _, fact = _star(spark, tables_dir)
-    return fact.orderBy("row_ord").limit(100)
+    ledger = silver(spark, tables_dir)
+    first = ledger.orderBy("row_ord").limit(100)
+    return build_fact(first, AS_OF, build_star_dimensions(ledger)).orderBy("row_ord")
 
 
 # Reference SQL (DuckDB) stating what each job returns.
@@ -123,15 +126,13 @@ def merge_dimension_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     the whole ledger and written in place of the published one."""
     from cashlake.functions.parsing import parse_entry_date
     from cashlake.operators.dimensions import build_label_dimension, merge_dimension_members as merge
-    from cashlake.sources.layers import write_table
+    from cashlake.sources.layers import replace_table
 
     ledger = silver(spark, tables_dir)
     earlier = ledger.where(F.to_date(parse_entry_date("data_texto")) < F.lit(PUBLISHED_BEFORE).cast("date"))
-    lake = new_work_dir(spark, "lake")
-    write_table(build_label_dimension(earlier, "dim_fornecedor"), f"{lake}/dim_fornecedor")
-    merged = merge(spark.read.parquet(f"{lake}/dim_fornecedor"), ledger, "dim_fornecedor")
-    write_table(merged, f"{lake}/dim_fornecedor_merged")
-    return spark.read.parquet(f"{lake}/dim_fornecedor_merged")
+    folder = f"{new_work_dir(spark, 'lake')}/dim_fornecedor"
+    published = replace_table(build_label_dimension(earlier, "dim_fornecedor"), folder)
+    return replace_table(merge(published, ledger, "dim_fornecedor"), folder)
 
 
 MERGE_DIMENSION_MEMBERS_SQL = f"""WITH s AS (SELECT *, coalesce(nullif(fornecedor, ''), 'Não Informado') AS f,

@@ -18,36 +18,30 @@ RAW_DIR = "bronze"
 def land_raw_files(spark: SparkSession, listing: DataFrame, contents: DataFrame, lake_dir: str,
                    uploaded_at: dt.datetime) -> DataFrame:
     """Store every export's bytes unchanged under ``lake_dir/bronze/source=<folder>`` and
-    report one row per file. A file without a source folder in its path cannot be placed
-    and is reported ``failed``; the others still land. ``landed`` is confirmed by reading
-    the stored bytes back and comparing their SHA-256 and size."""
-    files = contents.join(listing.select("object_id", "path", "tags"), "object_id", "left").select(
-        "object_id", "content",
-        F.nullif(F.split_part(F.col("path"), F.lit("/"), F.lit(2)), F.lit("")).alias("source"),
-        last_segment(F.col("path")).alias("_name"),
-        F.col("tags.instituicao").alias("instituicao"))
-    files = files.withColumns({
-        "landed_path": F.concat(F.lit("bronze/"), F.col("source"), F.lit("/"), F.col("_name")),
+    report one row per file. ``landed`` is confirmed by reading the stored bytes back and
+    comparing them with the SHA-256 and size taken on the way in. A file without a source folder
+    or a name in its path has no place there: it is set aside, in the partition without a
+    source, and reported ``failed``, as is one without content; the others still land."""
+    places = listing.select(
+        "object_id", F.nullif(F.split_part(F.col("path"), F.lit("/"), F.lit(2)), F.lit("")).alias("pasta"),
+        last_segment(F.col("path")).alias("_name"), F.col("tags.instituicao").alias("instituicao"))
+    files = contents.select("object_id", "content").join(places, "object_id", "left").withColumns({
+        "landed_path": F.concat(F.lit("bronze/"), F.col("pasta"), F.lit("/"), F.col("_name")),
         "size_bytes": F.length("content").cast("bigint"),
         "content_sha256": F.sha2(F.col("content"), 256),
         "origem": F.lit(ORIGIN), "camada": F.lit(LAYER),
         "data_upload": F.lit(uploaded_at).cast("timestamp_ntz"),
-    })
-    placeable = files.where(F.col("source").isNotNull() & F.col("_name").isNotNull())
+    }).drop("_name")
     target = f"{lake_dir}/{RAW_DIR}"
-    (placeable.select("object_id", "landed_path", "content", "size_bytes", "content_sha256",
-                      "instituicao", "origem", "camada", "data_upload", "source")
+    (files.withColumn("source", F.when(F.col("landed_path").isNotNull(), F.col("pasta")))
      .write.mode("overwrite").partitionBy("source").parquet(target))
-    stored = spark.read.parquet(target).select(
-        "object_id", F.sha2(F.col("content"), 256).alias("_stored_sha"),
-        F.length("content").cast("bigint").alias("_stored_size"))
-    report = files.drop("content").join(stored, "object_id", "left")
-    landed = (F.col("_stored_sha") == F.col("content_sha256")) & (F.col("_stored_size") == F.col("size_bytes"))
-    return report.select(
-        "object_id", "source", "landed_path", "size_bytes", "content_sha256", "instituicao",
-        "origem", "camada", F.when(landed, F.lit("landed")).otherwise(F.lit("failed")).alias("status"))
+    intact = (F.sha2(F.col("content"), 256) == F.col("content_sha256")) & (F.length("content") == F.col("size_bytes"))
+    return spark.read.parquet(target).select(
+        "object_id", F.col("pasta").alias("source"), "landed_path", "size_bytes", "content_sha256", "instituicao",
+        "origem", "camada",
+        F.when(F.col("landed_path").isNotNull() & intact, F.lit("landed")).otherwise(F.lit("failed")).alias("status"))
 
 
 def raw_contents(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Landed bytes read back from the raw layer, as ``object_id, content``."""
-    return spark.read.parquet(f"{lake_dir}/{RAW_DIR}").select("object_id", "content")
+    return spark.read.parquet(f"{lake_dir}/{RAW_DIR}").where("source is not null").select("object_id", "content")

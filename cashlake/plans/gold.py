@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +20,13 @@ from cashlake.operators.dimensions import STAR_DIMENSIONS, build_star_dimensions
 from cashlake.operators.facts import FACT_TABLE, build_fact
 from cashlake.operators.manifest import freshness_check
 from cashlake.operators.quality import null_key_profile
+from cashlake.sources import layers
 from cashlake.sources.layers import read_layer, write_json_record, write_layer
 
 log = logging.getLogger(__name__)
 
 GOLD_DIR = "gold/gold_rpa"
 BUCKET = "ledger-lake"
-CURRENT_MARKER = "_current"
 
 
 class EmptyFact(RuntimeError):
@@ -63,8 +62,7 @@ def warn_on_stale_inputs(listing: DataFrame | None, as_of: dt.datetime) -> list[
 
 def current_version(spark: SparkSession, lake_dir: str) -> str:
     """The folder of the last completed modelling run."""
-    marker = spark.read.json(f"{lake_dir}/{GOLD_DIR}/{CURRENT_MARKER}").first()
-    return marker.versao
+    return layers.current_version(spark, f"{lake_dir}/{GOLD_DIR}")
 
 
 def read_gold(spark: SparkSession, lake_dir: str) -> dict[str, DataFrame]:
@@ -85,7 +83,7 @@ def silver_to_gold(spark: SparkSession, silver: DataFrame, lake_dir: str, as_of:
     warn_on_stale_inputs(listing, as_of)
     if silver.isEmpty():
         raise EmptyFact("the refined ledger has no rows; no modelled table is written")
-    version = f"{lake_dir}/{GOLD_DIR}/v={as_of.strftime('%Y%m%d_%H%M%S')}_{uuid.uuid4().hex[:8]}"
+    version = layers.new_version(f"{lake_dir}/{GOLD_DIR}", as_of.strftime("%Y%m%d_%H%M%S_"))
     written = [write_layer(df, f"{version}/{name}") for name, df in build_star_dimensions(silver).items()]
     dims = {name: spark.read.parquet(f"{version}/{name}") for name in STAR_DIMENSIONS}
     written.append(write_layer(build_fact(silver, as_of, dims), f"{version}/{FACT_TABLE}"))
@@ -97,6 +95,5 @@ def silver_to_gold(spark: SparkSession, silver: DataFrame, lake_dir: str, as_of:
         [(w["path"].rsplit("/", 1)[-1], w["rows"], w["columns"]) for w in written],
         "tabela string, num_linhas bigint, colunas array<string>")
     write_json_record(run_manifest(stats, as_of), f"{version}/metadata.json")
-    write_json_record(spark.createDataFrame([(version, as_of.isoformat())], "versao string, data string"),
-                      f"{lake_dir}/{GOLD_DIR}/{CURRENT_MARKER}")
+    layers.mark_current(spark, f"{lake_dir}/{GOLD_DIR}", version)
     return stats

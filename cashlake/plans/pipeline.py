@@ -32,7 +32,7 @@ def run_pipeline(spark: SparkSession, listing: DataFrame, sources: DataFrame, co
                 paths = silver.bronze_to_silver(spark, listing, sources, bronze.raw_contents(spark, lake_dir), lake_dir)
                 rows = spark.read.parquet(paths["silver"]).count()
             elif layer == "gold":
-                ledger = spark.read.parquet(f"{lake_dir}/silver/fluxo_caixa_rpa")
+                ledger = silver.read_silver(spark, lake_dir)
                 stats = gold.silver_to_gold(spark, ledger, lake_dir, as_of, listing)
                 rows = stats.where(f"tabela = '{FACT_TABLE}'").first().num_linhas
             else:

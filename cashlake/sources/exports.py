@@ -60,23 +60,25 @@ FIELD_PATTERN = r";(" + _QUOTED + r"[^;]*+)"
 _BOM = bytes.fromhex("EFBBBF")
 
 
-def spread_files(contents: DataFrame) -> DataFrame:
+def spread_files(contents: DataFrame, scan: DataFrame) -> DataFrame:
     """Exports are parsed one file per row, so parallelism is the number of input splits.
     When the rows come in fewer splits than the cluster has task slots (a few large Parquet
     row groups holding many files), hash them by ``object_id`` over the slots; a scan of
     many files already splits per file and is left alone, so raw bytes shuffle only when
-    that buys parallelism."""
+    that buys parallelism. ``scan`` is the stored table behind ``contents``: its splits are known
+    without running anything."""
     slots = contents.sparkSession.sparkContext.defaultParallelism
-    if contents.rdd.getNumPartitions() < slots:
+    if scan.rdd.getNumPartitions() < slots:
         return contents.repartition(slots, "object_id")
     return contents
 
 
-def decode_exports(contents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def decode_exports(contents: DataFrame, keep: tuple[str, ...] = (), scan: DataFrame | None = None) -> DataFrame:
     """``object_id, encoding, bom, texto`` per export (plus the ``keep`` columns): UTF-8
     when the content after an optional byte-order mark is valid UTF-8, else Latin-1 for
-    the whole file. The mark is not part of ``texto``."""
-    contents = spread_files(contents)
+    the whole file. The mark is not part of ``texto``. ``scan`` is the stored table if
+    ``contents`` is joined from it."""
+    contents = spread_files(contents, contents if scan is None else scan)
     bom = F.substring(F.col("content"), 1, 3) == F.lit(_BOM)
     body = F.when(bom, F.expr("substring(content, 4)")).otherwise(F.col("content"))
     as_utf8 = body.cast("string")
@@ -151,11 +153,11 @@ def ledger_cells(lines: DataFrame) -> list[Column]:
     return cells
 
 
-def read_ledger_csv(contents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def read_ledger_csv(contents: DataFrame, keep: tuple[str, ...] = (), scan: DataFrame | None = None) -> DataFrame:
     """Every kept data line of every export as text columns named by the ledger model.
 
     Lines with more fields than the header are dropped; ``linha`` still counts them.
     """
-    lines = export_lines(decode_exports(contents, keep), keep)
+    lines = export_lines(decode_exports(contents, keep, scan), keep)
     kept = lines.where(F.size("campos") <= F.col("largura"))
     return kept.select("object_id", *keep, "linha", *ledger_cells(kept))

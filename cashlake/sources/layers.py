@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Names the versions that were made current, one record each, the last of which counts.
+CURRENT_MARKER = "_current"
+
+
 class MissingLayer(FileNotFoundError):
     """A layer that a job needs has not been written."""
 
@@ -41,3 +46,35 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
 def write_json_record(df: DataFrame, path: str) -> None:
     """Write a small record table (one row, or a handful) as one JSON document."""
     df.coalesce(1).write.mode("overwrite").json(path)
+
+
+def new_version(folder: str, name: str = "") -> str:
+    """A fresh version folder inside ``folder``, not current before ``mark_current``."""
+    return f"{folder}/v={name}{uuid.uuid4().hex[:12]}"
+
+
+def mark_current(spark: SparkSession, folder: str, version: str) -> None:
+    """Make a completely written ``version`` the one that readers of ``folder`` get. Records of
+    earlier versions stay, so that a reader always finds one."""
+    record = spark.createDataFrame([(version, time.time_ns())], "versao string, ordem bigint")
+    record.coalesce(1).write.mode("append").json(f"{folder}/{CURRENT_MARKER}")
+
+
+def current_version(spark: SparkSession, folder: str) -> str:
+    """The version of ``folder`` that was made current last."""
+    try:
+        marker = spark.read.schema("versao string, ordem bigint").json(f"{folder}/{CURRENT_MARKER}")
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error):
+            raise MissingLayer(f"no current version in {folder}") from error
+        raise
+    return marker.agg(F.max_by("versao", "ordem")).first()[0]
+
+
+def replace_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the new version of the table in ``folder`` and return it as stored. ``df``
+    may read the version that it replaces."""
+    version = new_version(folder)
+    write_table(df, version)
+    mark_current(df.sparkSession, folder, version)
+    return read_layer(df.sparkSession, current_version(df.sparkSession, folder))

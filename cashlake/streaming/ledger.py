@@ -51,6 +51,14 @@ def append_fact_batch(spark: SparkSession, batch: DataFrame, batch_id: int, dims
     batch's fact rows. Only earlier batches' members count as existing, so a replayed
     batch recomputes the same keys and overwrites its own output."""
     batch = batch.persist()
+    try:
+        _append_fact_batch(spark, batch, batch_id, dims_dir, fact_dir, as_of)
+    finally:
+        batch.unpersist()
+
+
+def _append_fact_batch(spark: SparkSession, batch: DataFrame, batch_id: int, dims_dir: str,
+                       fact_dir: str, as_of: dt.datetime) -> None:
     dims = {}
     for name in STAR_DIMENSIONS:
         key = DIMENSION_KEYS[name]
@@ -65,7 +73,6 @@ def append_fact_batch(spark: SparkSession, batch: DataFrame, batch_id: int, dims
         write_batch(keyed.select(*columns), f"{dims_dir}/{name}", batch_id)
         dims[name] = read_batches(spark, f"{dims_dir}/{name}").where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
     write_batch(build_fact(batch, as_of, dims), fact_dir, batch_id)
-    batch.unpersist()
 
 
 def start_fact_append(ledger_stream: DataFrame, checkpoint_dir: str, dims_dir: str, fact_dir: str,
@@ -89,25 +96,21 @@ def daily_net_flow_state(ledger_stream: DataFrame) -> DataFrame:
                     (F.col("entradas") - F.col("saidas")).cast(TOTAL_TYPE).alias("liquido"), "lancamentos"))
 
 
-def merge_day_totals(spark: SparkSession, changed: DataFrame, batch_id: int, output_dir: str) -> None:
-    """Replace the changed days' totals in the stored table: the previous version minus
-    the changed days, plus their new totals, written as this batch's version."""
-    previous = read_batches(spark, output_dir, before=batch_id)
-    if previous is not None:
-        newest = previous.agg(F.max(BATCH_COL)).scalar()
-        kept = (previous.where(F.col(BATCH_COL) == newest).drop(BATCH_COL)
-                .join(changed.select("instituicao", "dia"), ["instituicao", "dia"], "left_anti"))
-        changed = kept.unionByName(changed)
-    write_batch(changed, output_dir, batch_id)
+def daily_net_flow(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current totals of every day: of each, those of the last batch that changed it."""
+    totals = ["entradas", "saidas", "liquido", "lancamentos"]
+    newest = (spark.read.parquet(output_dir).groupBy("instituicao", "dia")
+              .agg(F.max_by(F.struct(*totals), BATCH_COL).alias("_newest")))
+    return newest.select("instituicao", "dia", "_newest.*")
 
 
 def start_daily_net_flow(ledger_stream: DataFrame, checkpoint_dir: str, output_dir: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Keep daily flows per institution current, updating only the days that changed."""
-    spark = ledger_stream.sparkSession
+    """Keep daily flows per institution current. Each batch stores only the days that it changed;
+    ``daily_net_flow`` reads them."""
     return (daily_net_flow_state(ledger_stream).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(lambda df, batch_id: merge_day_totals(spark, df, batch_id, output_dir))
+            .foreachBatch(lambda df, batch_id: write_batch(df, output_dir, batch_id))
             .trigger(availableNow=available_now).start())
 
 

@@ -62,7 +62,7 @@ def test_daily_net_flow_with_restart(spark, tmp_path):
               lambda s, c: ledger_streams.start_daily_net_flow(s, c, out))
     want = (cash_entries(table).groupBy("instituicao", "dia")
             .agg(F.sum("entrada").alias("e"), F.sum("saida").alias("s"), F.count(F.lit(1)).alias("n")))
-    got = latest_batch(spark, out).select("instituicao", "dia", "entradas", "saidas", "lancamentos")
+    got = ledger_streams.daily_net_flow(spark, out).select("instituicao", "dia", "entradas", "saidas", "lancamentos")
     assert rows(got) == rows(want)
 
 
