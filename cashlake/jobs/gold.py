@@ -67,6 +67,13 @@ def referential_integrity_check(spark: SparkSession, tables_dir: str) -> DataFra
     return quality.referential_integrity_check(ledger, checkpoint(build_fact(ledger, AS_OF, dims)), dims)
 
 
+def profile_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls, distinct values and bounds of every column of the modelled tables."""
+    lake = new_work_dir(spark, "lake")
+    gold.silver_to_gold(spark, silver(spark, tables_dir), lake, AS_OF)
+    return gold.profile_star_schema(spark, lake)
+
+
 def preview_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred fact rows with the smallest row_ord."""
     ledger = silver(spark, tables_dir)

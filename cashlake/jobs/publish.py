@@ -55,6 +55,12 @@ def publish_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.publish_layer(spark, gold.read_gold(spark, lake))
 
 
+def preview_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member of the eight dimensions, read back from the catalog after publishing."""
+    publish_layer_job(spark, tables_dir)
+    return publish.preview_dimensions(spark)
+
+
 def resume_from_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild and publish the modelled layer from the stored refined ledger; the
     published fact as read back."""

@@ -137,3 +137,29 @@ def referential_integrity_check(silver: DataFrame, fact: DataFrame,
     violations = F.coalesce(F.col("violacoes"), F.lit(0)).cast("bigint")
     return result.select("verificacao", violations.alias("violacoes"),
                          F.when(violations == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("resultado"))
+
+
+def value_text(df: DataFrame, column: str) -> Column:
+    """A column's values as text, times to the second."""
+    text = F.col(column).cast("string")
+    return F.substring(text, 1, 19) if df.schema[column].dataType.typeName().startswith("timestamp") else text
+
+
+def profile_table(df: DataFrame, name: str, mean_of: str = "valor") -> DataFrame:
+    """One row for each column of ``df``: nulls, exact number of distinct values, and the smallest
+    and largest value as text, with the mean of column ``mean_of``."""
+    columns = df.columns
+    # The bounds are taken from typed values, so that numbers and times compare as such.
+    bounds = df.agg(F.count(F.lit(1)).alias("linhas"), *[
+        f(F.col(c)).alias(f"{part}_{k}") for k, c in enumerate(columns) for part, f in (("n", F.count), ("min", F.min), ("max", F.max))],
+        *[(F.sum(c).cast("double") / F.count(c)).alias("media") for c in columns if c == mean_of])
+    by_column = bounds.select("linhas", F.inline(F.array(*[F.struct(
+        F.lit(c).alias("coluna"), F.lit(k + 1).cast("bigint").alias("posicao"), (F.col("linhas") - F.col(f"n_{k}")).alias("nulos"),
+        value_text(bounds, f"min_{k}").alias("minimo"), value_text(bounds, f"max_{k}").alias("maximo"),
+        (F.col("media") if c == mean_of else F.lit(None)).cast("double").alias("media")) for k, c in enumerate(columns)])))
+    # Each value is counted once by its group, whatever the number of rows that have it.
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(c).cast("string").alias("_valor")) for c in columns])))
+    distinct = values.where(F.col("_valor").isNotNull()).distinct().groupBy("coluna").agg(F.count(F.lit(1)).alias("distintos"))
+    return by_column.join(distinct, "coluna", "left").select(
+        F.lit(name).alias("tabela"), "coluna", "posicao", "linhas", "nulos", F.coalesce("distintos", F.lit(0)).cast("bigint").alias("distintos"),
+        "minimo", "maximo", "media")

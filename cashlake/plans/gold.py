@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from cashlake.operators.dimensions import STAR_DIMENSIONS, build_star_dimensions
 from cashlake.operators.facts import FACT_TABLE, build_fact
 from cashlake.operators.manifest import freshness_check
-from cashlake.operators.quality import null_key_profile
+from cashlake.operators.quality import null_key_profile, profile_table
+from cashlake.session import checkpoint
 from cashlake.sources import layers
 from cashlake.sources.layers import read_layer, write_json_record, write_layer
 
@@ -97,3 +99,13 @@ def silver_to_gold(spark: SparkSession, silver: DataFrame, lake_dir: str, as_of:
     write_json_record(run_manifest(stats, as_of), f"{version}/metadata.json")
     layers.mark_current(spark, f"{lake_dir}/{GOLD_DIR}", version)
     return stats
+
+
+def profile_star_schema(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """A profile of every column of the nine tables of the current modelling run, stored as a JSON
+    report next to them."""
+    profiles = [profile_table(df, name) for name, df in read_gold(spark, lake_dir).items()]
+    profile = checkpoint(reduce(DataFrame.unionByName, profiles))
+    path = f"{current_version(spark, lake_dir)}/perfil.json"
+    write_json_record(profile, path)
+    return spark.read.schema(profile.schema).json(path)

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashlake.operators.dimensions import STAR_DIMENSIONS
 from cashlake.operators.facts import FACT_TABLE
+from cashlake.operators.manifest import GOLD_PREFIX, latest_version_per_table
+from cashlake.operators.quality import value_text
 from cashlake.sources.catalog import conform_types, ensure_database, publish_table
+from cashlake.sources.folders import list_stored_tables
 
 log = logging.getLogger(__name__)
 
@@ -38,23 +44,49 @@ def publish_layer(spark: SparkSession, tables: dict[str, DataFrame], database: s
     return one status row per table. With ``on_error='stop'`` the first failure is raised;
     with ``'continue'`` it is reported and the other tables still load."""
     ensure_database(spark, database)
-    status = []
-    for name, df in tables.items():
-        target = f"{database}.{name}{SUFFIX}"
-        try:
-            rows = publish_table(spark, conform_types(df), target, write_mode, "if_needed",
-                                 DESCRIPTIONS.get(name))
-            status.append((target, "loaded", rows))
-        except Exception as error:
-            if on_error == "stop":
-                raise
-            log.error("loading %s failed: %s", target, error)
-            status.append((target, "failed", None))
+    status = [_load(spark, name, lambda: df, database, write_mode, on_error) for name, df in tables.items()]
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
 
-def published_tables(spark: SparkSession, database: str = DATABASE) -> dict[str, DataFrame]:
-    return {name: spark.table(f"{database}.{name}{SUFFIX}") for name in (*STAR_DIMENSIONS, FACT_TABLE)}
+def _load(spark: SparkSession, name: str, read: Callable[[], DataFrame], database: str, write_mode: str,
+          on_error: str) -> tuple[str, str, int | None]:
+    """Load what ``read`` returns as table ``name``; its status row."""
+    target = f"{database}.{name}{SUFFIX}"
+    try:
+        rows = publish_table(spark, conform_types(read()), target, write_mode, "if_needed", DESCRIPTIONS.get(name))
+        return target, "loaded", rows
+    except Exception as error:
+        if on_error == "stop":
+            raise
+        log.error("loading %s failed: %s", target, error)
+        return target, "failed", None
+
+
+def publish_latest_versions(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+    """Load the newest version of every table stored in ``folder`` into ``database``, replacing what
+    was there, and return one status row for each with the version's file name. A table that can't
+    be read is reported and the others still load."""
+    newest = latest_version_per_table(list_stored_tables(spark, folder, GOLD_PREFIX)).select("tabela", "path").collect()
+    if not newest:
+        log.warning("no stored table version in %s; nothing is loaded", folder)
+    ensure_database(spark, database)
+    status = []
+    for name, path in newest:
+        file = path.removeprefix(GOLD_PREFIX)
+        target, state, rows = _load(spark, name, lambda: spark.read.parquet(f"{folder}/{file}"), database, "truncate", "continue")
+        status.append((target, file, state, rows))
+    return spark.createDataFrame(status, "tabela_destino string, arquivo string, status string, linhas_carregadas bigint")
+
+
+def preview_dimensions(spark: SparkSession, database: str = DATABASE) -> DataFrame:
+    """All members of the eight published dimensions, with their attributes as text, by
+    dimension and key."""
+    members = []
+    for name in STAR_DIMENSIONS:
+        key, *attributes = (table := spark.table(f"{database}.{name}{SUFFIX}")).columns
+        members.append(table.select(F.lit(name).alias("tabela"), F.col(key).alias("chave"),
+                                    F.array(*[value_text(table, c) for c in attributes]).alias("valores")))
+    return reduce(DataFrame.unionByName, members).orderBy("tabela", "chave")
 
 
 def resume_from_silver(spark: SparkSession, silver: DataFrame, lake_dir: str, as_of: dt.datetime,

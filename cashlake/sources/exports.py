@@ -19,6 +19,8 @@ expressions, file by file, so no Python worker touches the data and nothing is s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -142,11 +144,11 @@ def export_lines(decoded: DataFrame, keep: tuple[str, ...] = (), outer: bool = F
             .drop("_pos"))
 
 
-def ledger_cells(lines: DataFrame) -> list[Column]:
-    """The ledger columns of parsed lines, by header name: absent headers and missing
+def ledger_cells(lines: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS) -> list[Column]:
+    """The ledger ``columns`` of parsed lines, by header name: absent headers and missing
     trailing fields give null, and so do empty fields."""
     cells = []
-    for column in LEDGER_COLUMNS:
+    for column in columns:
         at = F.col(f"_at_{column}")
         value = F.when(at > 0, F.try_element_at(F.col("campos"), at))
         cells.append(F.nullif(value, F.lit("")).alias(column))

@@ -96,8 +96,8 @@ def refined_ledger(tables_dir: str) -> list[tuple]:
     return out
 
 
-def snapshot_pairs(tables_dir: str):
-    """Per folder with two or more valid exports: (newest object, previous object, previous time)."""
+def exports_by_folder(tables_dir: str) -> dict[str, list[tuple]]:
+    """Per folder: (time, path, object) of its valid exports, newest first."""
     import collections
 
     listing = pq.read_table(f"{tables_dir}/landed_objects.parquet").to_pylist()
@@ -105,14 +105,16 @@ def snapshot_pairs(tables_dir: str):
     for o in listing:
         parts = o["path"].split("/")
         if len(parts) == 3 and parts[0] == "bronze" and parts[2].endswith(".csv") and o["size_bytes"] > 0:
-            t = o["created_at"] or o["updated_at"]
-            per[parts[1]].append((t, o["path"], o["object_id"]))
-    out = {}
-    for folder, files in per.items():
+            per[parts[1]].append((o["created_at"] or o["updated_at"], o["path"], o["object_id"]))
+    for files in per.values():
         files.sort(key=lambda f: (-f[0].timestamp(), f[1]))
-        if len(files) >= 2:
-            out[folder] = (files[0][2], files[1][2], files[1][0])
-    return out
+    return per
+
+
+def snapshot_pairs(tables_dir: str):
+    """Per folder with two or more valid exports: (newest object, previous object, previous time)."""
+    return {folder: (files[0][2], files[1][2], files[1][0])
+            for folder, files in exports_by_folder(tables_dir).items() if len(files) >= 2}
 
 
 def snapshot_diff(tables_dir: str) -> list[tuple]:
