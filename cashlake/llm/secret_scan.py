@@ -95,7 +95,10 @@ def example_findings(spark: SparkSession, copies: int = 60) -> DataFrame:
 def fit_forest(findings: DataFrame, trees: int = 24, depth: int = 6) -> PipelineModel:
     """A forest from labelled findings: ``candidate``, ``before``, ``after`` and ``label``."""
     forest = RandomForestClassifier(featuresCol="_features", labelCol="label", numTrees=trees, maxDepth=depth, seed=7)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="_features"), forest]).fit(with_features(findings))
+    fitted = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="_features"), forest]).fit(with_features(findings))
+    # A copy leaves out the training summary. That refers to the session, which can't be sent to
+    # tasks once a query in it has been observed.
+    return fitted.copy()
 
 
 def scan_secrets(docs: DataFrame, forest: PipelineModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -180,6 +181,14 @@ def test_secrets_are_told_from_numbers_and_checksums(spark):
     assert clean == {1: text.replace(secret, secret_scan.REDACTED), 2: None, 3: "", 4: "plain"}
 
 
+def test_secrets_are_found_in_a_session_with_observed_queries(spark):
+    watch = Observation("rows")
+    assert spark.range(3).observe(watch, F.count(F.lit(1)).alias("n")).count() == 3 and watch.get["n"] == 3
+    docs = spark.createDataFrame([(1, f'token = "{hashlib.sha1(b"made up").hexdigest()}"')], "doc_id long, text string")
+    forest = secret_scan.fit_forest(secret_scan.example_findings(spark))
+    assert [r.secret for r in secret_scan.scan_secrets(docs, forest).collect()] == [True]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     codes = spark.createDataFrame([], "id long, code long")
