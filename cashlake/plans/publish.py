@@ -14,7 +14,7 @@ from cashlake.operators.dimensions import STAR_DIMENSIONS
 from cashlake.operators.facts import FACT_TABLE
 from cashlake.operators.manifest import GOLD_PREFIX, latest_version_per_table
 from cashlake.operators.quality import value_text
-from cashlake.sources.catalog import conform_types, ensure_database, publish_table
+from cashlake.sources.catalog import conform_types, ensure_database, publish_table, set_description, store_aside, switch_table
 from cashlake.sources.folders import list_stored_tables
 
 log = logging.getLogger(__name__)
@@ -62,6 +62,18 @@ def _load(spark: SparkSession, name: str, read: Callable[[], DataFrame], databas
         return target, "failed", None
 
 
+def replace_layer(spark: SparkSession, tables: dict[str, DataFrame], database: str = DATABASE) -> None:
+    """Replace the published ``tables`` together: all are written before the first one changes in
+    the catalog, so a failed write leaves every table as it was."""
+    ensure_database(spark, database)
+    targets = {name: f"{database}.{name}{SUFFIX}" for name in tables}
+    written = {name: store_aside(spark, conform_types(df), targets[name]) for name, df in tables.items()}
+    for name, location in written.items():
+        switch_table(spark, targets[name], location)
+        if name in DESCRIPTIONS:
+            set_description(spark, targets[name], DESCRIPTIONS[name])
+
+
 def publish_latest_versions(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
     """Load the newest version of every table stored in ``folder`` into ``database``, replacing what
     was there, and return one status row for each with the version's file name. A table that can't
@@ -91,11 +103,11 @@ def preview_dimensions(spark: SparkSession, database: str = DATABASE) -> DataFra
 
 def resume_from_silver(spark: SparkSession, silver: DataFrame, lake_dir: str, as_of: dt.datetime,
                        database: str = DATABASE) -> DataFrame:
-    """Rebuild the modelled layer from a stored refined ledger and publish it (truncate),
-    without touching raw files; returns the published fact. All nine tables come from this
+    """Rebuild the modelled layer from a stored refined ledger and publish it in place of
+    the last one, without touching raw files; returns the published fact. All nine tables come from this
     run's version folder, so an older, partly written layer cannot leak in."""
     from cashlake.plans.gold import read_gold, silver_to_gold
 
     silver_to_gold(spark, silver, lake_dir, as_of)
-    publish_layer(spark, read_gold(spark, lake_dir), database, "truncate", "stop")
+    replace_layer(spark, read_gold(spark, lake_dir), database)
     return spark.table(f"{database}.{FACT_TABLE}{SUFFIX}")

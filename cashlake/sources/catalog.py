@@ -95,21 +95,39 @@ def _aligned(df: DataFrame, target: T.StructType) -> DataFrame:
         for f in target.fields])
 
 
+def store_aside(spark: SparkSession, df: DataFrame, table: str) -> str:
+    """Write ``df`` as coming contents of catalog ``table``, which stays as it is; returns the
+    location for ``switch_table``."""
+    location = f"{catalog_root(spark)}/{table.replace('.', '/')}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(location)
+    return location
+
+
+def switch_table(spark: SparkSession, table: str, location: str) -> None:
+    """Let ``table`` have the contents stored at ``location``. No data moves, only the catalog
+    changes; earlier contents stay where they were."""
+    def shape(df: DataFrame) -> list[tuple]:
+        return [(f.name, f.dataType) for f in df.schema.fields]
+
+    if spark.catalog.tableExists(table):
+        if shape(spark.table(table)) == shape(spark.read.parquet(location)):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=location, source="parquet")
+
+
 def publish_table(spark: SparkSession, df: DataFrame, table: str, write_mode: str = "append",
                   create_mode: str = "if_needed", description: str | None = None) -> int:
     """Load ``df`` into catalog ``table`` and return the row count read back."""
     if write_mode not in WRITE_MODES:
         write_mode = "append"
     exists = spark.catalog.tableExists(table)
-    if not exists:
-        if create_mode == "never":
-            raise TableMissing(f"{table} does not exist and the create mode is 'never'")
-        location = f"{catalog_root(spark)}/{table.replace('.', '/')}-{uuid.uuid4().hex[:8]}"
-        df.write.format("parquet").option("path", location).saveAsTable(table)
-    elif write_mode == "truncate":
-        location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
-        evolve_schema(spark, table, df.schema)
-        df.write.format("parquet").mode("overwrite").option("path", location.data_type).saveAsTable(table)
+    if not exists and create_mode == "never":
+        raise TableMissing(f"{table} does not exist and the create mode is 'never'")
+    if not exists or write_mode == "truncate":
+        switch_table(spark, table, store_aside(spark, df, table))
     else:
         if write_mode == "empty" and not spark.table(table).isEmpty():
             raise TableNotEmpty(f"{table} has rows and the write mode is 'empty'")

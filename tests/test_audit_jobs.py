@@ -11,7 +11,7 @@ import pytest
 from cashlake.jobs import exports, gold, publish, snapshots
 from cashlake.operators.dimensions import STAR_DIMENSIONS
 from cashlake.operators.quality import profile_table
-from cashlake.plans.publish import publish_latest_versions
+from cashlake.plans.publish import publish_latest_versions, replace_layer
 from conftest import ODD, SF
 from export_oracle import contents, decode, exports_by_folder, ledger_lines, parse_amount, parse_date, records, refined_ledger
 
@@ -86,3 +86,13 @@ def test_newest_stored_version_is_published_beside_an_unreadable_table(spark, tm
                                            ("test_versions.dim_b_rpa", "20250101_000000_dim_b_rpa.parquet", "failed", None)]
     (tmp_path / "empty").mkdir()
     assert publish_latest_versions(spark, str(tmp_path / "empty"), "test_versions").count() == 0
+
+
+def test_failed_replacement_leaves_every_published_table(spark):
+    replace_layer(spark, {"a": spark.range(2), "b": spark.range(3)}, "test_together")
+    bad = spark.range(4).selectExpr("raise_error('made to fail')")
+    with pytest.raises(Exception, match="made to fail"):
+        replace_layer(spark, {"a": spark.range(5), "b": bad}, "test_together")
+    assert [spark.table(f"test_together.{t}_rpa").count() for t in "ab"] == [2, 3]
+    replace_layer(spark, {"a": spark.range(5), "b": spark.range(6).selectExpr("id", "'x' AS more")}, "test_together")
+    assert [(spark.table(f"test_together.{t}_rpa").count(), len(spark.table(f"test_together.{t}_rpa").columns)) for t in "ab"] == [(5, 1), (6, 2)]
