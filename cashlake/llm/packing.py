@@ -61,7 +61,7 @@ def pack_histogram(histogram: Mapping[int, int], max_tokens: int) -> list[tuple[
     """Patterns of lengths that fill at most ``max_tokens``, with how many sequences use each.
 
     Lengths go from the longest to the shortest. Each goes into the shortest pattern; if that
-    has no room, none has, and the remaining pieces open patterns of their own.
+    has no room, none has, and the remaining pieces fill new sequences one after the other.
     """
     by_size: dict[int, Counter] = defaultdict(Counter)
     for length in sorted(histogram, reverse=True):
@@ -70,7 +70,11 @@ def pack_histogram(histogram: Mapping[int, int], max_tokens: int) -> list[tuple[
             size = min((s for s in by_size if s), default=max_tokens)
             if size + length > max_tokens:
                 # A new sequence takes as many pieces of this length as it would get in turn.
-                by_size[length][(length,)] += left
+                most = max_tokens // length
+                full, rest = divmod(left, most)
+                for pieces, count in ((most, full), (rest, 1)):
+                    if pieces and count:
+                        by_size[pieces * length][(length,) * pieces] += count
                 break
             pattern, count = next(iter(by_size[size].items()))
             used = min(count, left)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import heapq
 import os
 import random
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -71,6 +73,26 @@ def test_packed_pieces_hold_every_id_once_without_gaps(docs):
         assert ends[-1] <= 256
 
 
+@pytest.mark.parametrize("common", [40, 600])
+def test_many_pieces_of_one_length_leave_little_padding(common):
+    lengths = {n: 1 + 3000 // n for n in range(1, 2049)}
+    for histogram in (lengths | {common: sum(lengths.values()) // 2}, {common: 10_000}):
+        patterns = packing.pack_histogram(histogram, 2048)
+        placed = Counter()
+        for count, pattern in patterns:
+            placed.update({n: k * count for n, k in Counter(pattern).items()})
+        assert placed == histogram
+        one_by_one = [2048]
+        for length in sorted(Counter(histogram).elements(), reverse=True):
+            if one_by_one[0] + length <= 2048:
+                heapq.heapreplace(one_by_one, one_by_one[0] + length)
+            else:
+                heapq.heappush(one_by_one, length)
+        assert sorted(sum(p) for count, p in patterns for _ in range(count)) == sorted(one_by_one)[:-1]
+        if len(histogram) > 1:
+            assert sum(one_by_one) - 2048 >= 0.95 * 2048 * sum(count for count, _ in patterns)
+
+
 def test_token_counts_match_a_unigram_tokenizer(docs):
     pieces = token_counts.stored_pieces(f"{FOLDER}/piece_bpe_32k.model")
     tokenizer = Tokenizer(models.Unigram(pieces, 0, True))
