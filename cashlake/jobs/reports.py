@@ -10,6 +10,7 @@ from cashlake.jobs import sql_parts as sql
 from cashlake.jobs.ledger import silver
 from cashlake.operators import reports
 from cashlake.operators.dimensions import build_dimension
+from cashlake.sources.tables import read_table
 
 PERIOD_START = dt.date(2025, 3, 1)
 PERIOD_END = dt.date(2025, 6, 30)
@@ -27,6 +28,10 @@ def direct_cash_flow_statement(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.direct_cash_flow_statement(silver(spark, tables_dir))
 
 
+def indirect_cash_flow_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.indirect_cash_flow_statement(silver(spark, tables_dir), read_table(spark, tables_dir, "accruals"))
+
+
 def running_balance_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.running_balance_by_account(silver(spark, tables_dir))
 
@@ -84,6 +89,15 @@ _MONTHLY = f"SELECT instituicao, ano, mes, {_FLOWS}, {_NET} FROM {ENTRIES_SQL} G
 DIRECT_CASH_FLOW_STATEMENT_SQL = f"""SELECT *, CAST(sum(liquido) OVER (PARTITION BY instituicao ORDER BY ano, mes) AS DECIMAL(28,2)) AS saldo_acumulado
 FROM ({_MONTHLY})"""
 
+INDIRECT_CASH_FLOW_STATEMENT_SQL = f"""SELECT instituicao, ano, mes, lucro_liquido, depreciacao, variacao_contas_receber,
+  variacao_contas_pagar, caixa_operacional, liquido AS caixa_realizado, CAST(liquido - caixa_operacional AS DECIMAL(28,2)) AS diferenca
+FROM (SELECT *, CAST(lucro_liquido + depreciacao - variacao_contas_receber + variacao_contas_pagar AS DECIMAL(28,2)) AS caixa_operacional
+  FROM (SELECT instituicao, ano, mes, CAST(sum(lucro_liquido) AS DECIMAL(28,2)) AS lucro_liquido,
+      CAST(coalesce(sum(depreciacao), 0) AS DECIMAL(28,2)) AS depreciacao,
+      CAST(sum(variacao_contas_receber) AS DECIMAL(28,2)) AS variacao_contas_receber,
+      CAST(sum(variacao_contas_pagar) AS DECIMAL(28,2)) AS variacao_contas_pagar FROM accruals GROUP BY 1, 2, 3))
+FULL JOIN ({_MONTHLY}) USING (instituicao, ano, mes)"""
+
 RUNNING_BALANCE_BY_ACCOUNT_SQL = f"""SELECT *, CAST(sum(liquido) OVER (PARTITION BY instituicao, conta ORDER BY dia) AS DECIMAL(28,2)) AS saldo
 FROM (SELECT instituicao, coalesce(nullif(conta, ''), 'Não Informado') AS conta, dia, {_NET} FROM {ENTRIES_SQL} GROUP BY 1, 2, 3)"""
 

@@ -112,6 +112,23 @@ def direct_cash_flow_statement(silver: DataFrame) -> DataFrame:
         "saldo_acumulado", F.sum("liquido").over(months).cast(TOTAL_TYPE))
 
 
+def indirect_cash_flow_statement(silver: DataFrame, accruals: DataFrame) -> DataFrame:
+    """Indirect-method statement per institution and month: net income, plus depreciation, less
+    the increase of receivables, plus that of payables, is the cash from operations. It stands
+    beside the ledger's net cash, with the difference.
+
+    Late adjustments of a month are added to it. Without assets there is no depreciation; if net
+    income or a change of working capital is unknown, so is the cash that follows from it. Months
+    that only one side has stay."""
+    names = ["lucro_liquido", "depreciacao", "variacao_contas_receber", "variacao_contas_pagar"]
+    months = (accruals.groupBy("instituicao", "ano", "mes").agg(*[F.sum(c).cast(TOTAL_TYPE).alias(c) for c in names])
+              .withColumn("depreciacao", F.coalesce("depreciacao", F.lit(0).cast(TOTAL_TYPE))))
+    derived = (F.col("lucro_liquido") + F.col("depreciacao") - F.col("variacao_contas_receber") + F.col("variacao_contas_pagar"))
+    cash = monthly_flows(silver).select("instituicao", "ano", "mes", F.col("liquido").alias("caixa_realizado"))
+    return (months.withColumn("caixa_operacional", derived.cast(TOTAL_TYPE)).join(cash, ["instituicao", "ano", "mes"], "full")
+            .withColumn("diferenca", (F.col("caixa_realizado") - F.col("caixa_operacional")).cast(TOTAL_TYPE)))
+
+
 def running_balance_by_account(silver: DataFrame) -> DataFrame:
     """Daily net movement and running balance of every account of every institution."""
     entries = cash_entries(silver).withColumn(

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # The service's own tables: institutions, the object-store listing, the raw bytes of
-# landed CSV exports, and the stored refined ledger.
-LEDGER_TABLES = ("portal_sources", "landed_objects", "export_contents", "silver_ledger")
+# landed CSV exports and of landed workbooks, the stored refined ledger, and monthly accruals.
+LEDGER_TABLES = ("portal_sources", "landed_objects", "export_contents", "workbook_contents", "silver_ledger", "accruals")
 
 
 def table_path(tables_dir: str, name: str) -> str:

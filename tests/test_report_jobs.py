@@ -8,6 +8,7 @@ from cashlake.jobs import reports
 from conftest import ODD, SF, assert_same_rows
 
 NAMES = ["filter_period", "monthly_cash_flow_by_category", "direct_cash_flow_statement",
+         "indirect_cash_flow_statement",
          "running_balance_by_account", "flow_by_cost_centre", "payment_method_pivot",
          "institution_month_trend", "top_suppliers_by_institution", "inflow_outflow_rollup",
          "category_hierarchy", "account_label_parts", "signed_amounts"]
