@@ -191,6 +191,24 @@ def test_page_text_is_the_article_without_what_surrounds_it(spark):
     assert {k: v[1] for k, v in got.items()} == {1: "T & t\na b\nd", 2: "first", 3: "second", 4: "", 5: ""}
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_repeated_pages_without_an_article_keep_their_text(spark, partitions):
+    site = "<div>Site name</div><div>{}</div><div>All rights reserved</div>"
+    pages = [(k, f"http://a/1?page={k}", site.format("first")) for k in range(6)]
+    pages += [(k, f"http://a/2#{k}", site.format("second")) for k in range(6, 12)]
+    pages += [(k, f"http://b/#{k}", site.format("alone")) for k in range(12, 15)]
+    before = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        got = by_id(html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before[0])
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before[1])
+    whole = "Site name\nalone\nAll rights reserved"
+    assert {k: v[1] for k, v in got.items()} == {k: "first" if k < 6 else "second" if k < 12 else whole for k in range(15)}
+
+
 def test_secrets_are_told_from_numbers_and_checksums(spark):
     secret, commit = hashlib.sha1(b"made up").hexdigest(), hashlib.sha1(b"made up too").hexdigest()
     text = f"see commit {commit} and token = \"{secret}\" or order number 1234567890123456."
