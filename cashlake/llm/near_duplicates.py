@@ -206,6 +206,8 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``words`` words in lower case, and ``component_id``, the smallest id among the texts that it is
     connected with by links between sets of at least ``percent`` per cent Jaccard similarity.
 
+    The groups are exact, but the links within them aren't counted: of a large group of near copies,
+    sets that are connected already are not compared again, as all pairs grow with its square.
     A text with fewer words is one shingle. Null texts and texts without words have none and are
     connected with nothing. Repeated rows have the same set and so the same component.
     """
