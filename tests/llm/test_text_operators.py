@@ -191,6 +191,19 @@ def test_page_text_is_the_article_without_what_surrounds_it(spark):
     assert {k: v[1] for k, v in got.items()} == {1: "T & t\na b\nd", 2: "first", 3: "second", 4: "", 5: ""}
 
 
+def test_shared_lines_are_a_longest_common_subsequence():
+    draw = random.Random(8)
+    for _ in range(300):
+        a, b = ([draw.choice("abcd") for _ in range(draw.randrange(15))] for _ in range(2))
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        left, rest = html_text.unshared(a, b), iter(b)
+        assert len(a) - len(left) == best[-1][-1]
+        assert all(x in rest for k, x in enumerate(a) if k not in left)
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_repeated_pages_without_an_article_keep_their_text(spark, partitions):
     site = "<div>Site name</div><div>{}</div><div>All rights reserved</div>"
