@@ -1,62 +1,12 @@
-"""Shared fixtures: one local Spark session, the test-data folders, and a DuckDB oracle."""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
-import decimal
-import math
-import os
-
-import duckdb
 import pytest
 
 from cashlake.session import local_session
-from cashlake.sources.tables import LEDGER_TABLES
-
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-SF = os.path.join(DATA_ROOT, "sf0.01")
-SMALL = os.path.join(DATA_ROOT, "sf0.001")
-ODD = os.path.join(DATA_ROOT, "odd")
 
 
 @pytest.fixture(scope="session")
 def spark():
     return local_session(app="cashlake-tests", cores="4", shuffle_partitions=8)
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in LEDGER_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
-    return con
-
-
-def _norm(value):
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
-    if isinstance(value, decimal.Decimal):
-        return value.normalize() if value == value.to_integral() else value.quantize(decimal.Decimal("0.000001"))
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    return value
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_sql(tables_dir: str, query: str) -> list[tuple]:
-    con = duck(tables_dir)
-    try:
-        return sorted((tuple(_norm(v) for v in r) for r in con.sql(query).fetchall()), key=repr)
-    finally:
-        con.close()
-
-
-def assert_same_rows(df, tables_dir: str, query: str) -> None:
-    got, want = rows_of_spark(df), rows_of_sql(tables_dir, query)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"

@@ -9,7 +9,7 @@ import math
 import pytest
 
 from cashlake.jobs import analytics
-from conftest import ODD, SF, assert_same_rows, duck
+from ledger_tables import ODD, SF, assert_same_rows, duck
 
 EXACT = ["supplier_name_variants", "possible_double_postings", "amount_outliers",
          "recurring_payments", "approx_heavy_suppliers"]

@@ -12,7 +12,7 @@ from cashlake.jobs import exports, gold, publish, snapshots
 from cashlake.operators.dimensions import STAR_DIMENSIONS
 from cashlake.operators.quality import profile_table
 from cashlake.plans.publish import publish_latest_versions, replace_layer
-from conftest import ODD, SF
+from ledger_tables import ODD, SF
 from export_oracle import contents, decode, exports_by_folder, ledger_lines, parse_amount, parse_date, records, refined_ledger
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from cashlake.sources.exports import decode_exports, read_ledger_csv
 from cashlake.sources.tables import read_table
-from conftest import ODD, SF, SMALL
+from ledger_tables import ODD, SF, SMALL
 from export_oracle import contents, decode, ledger_lines
 
 

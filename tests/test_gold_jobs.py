@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cashlake.jobs import gold, ledger
-from conftest import ODD, SF, assert_same_rows, rows_of_sql
+from ledger_tables import ODD, SF, assert_same_rows, rows_of_sql
 
 NAMES = ["batch_summary", "null_key_profile", "unparsed_values_report", "duplicate_entries",
          "reconcile_amounts", "preview_fact", "referential_integrity_check", "merge_dimension_members"]

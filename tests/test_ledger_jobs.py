@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cashlake.jobs import ledger
-from conftest import ODD, SF, assert_same_rows
+from ledger_tables import ODD, SF, assert_same_rows
 
 CASES = [
     ("parse_dates", ledger.PARSE_DATES_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cashlake.jobs import analytics, exports, gold, ledger, listing, reports, snapshots
-from conftest import SMALL
+from ledger_tables import SMALL
 
 JOBS = [
     ledger.build_fact, ledger.top_suppliers, ledger.dim_tempo, ledger.dim_categoria_type1,

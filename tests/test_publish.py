@@ -10,7 +10,7 @@ from cashlake.jobs import publish as jobs
 from cashlake.jobs.ledger import AS_OF, silver
 from cashlake.operators.facts import build_fact
 from cashlake.sources.catalog import TableMissing, TableNotEmpty, conform_types, ensure_database, publish_table
-from conftest import SF, duck
+from ledger_tables import SF, duck
 
 
 def test_modes_sequence(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cashlake.jobs import reports
-from conftest import ODD, SF, assert_same_rows
+from ledger_tables import ODD, SF, assert_same_rows
 
 NAMES = ["filter_period", "monthly_cash_flow_by_category", "direct_cash_flow_statement",
          "indirect_cash_flow_statement",

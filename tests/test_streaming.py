@@ -13,7 +13,7 @@ from cashlake.jobs.ledger import AS_OF
 from cashlake.streaming import ledger as ledger_streams
 from cashlake.streaming import listing as listing_streams
 from cashlake.streaming.batches import latest_batch
-from conftest import SF, SMALL
+from ledger_tables import SF, SMALL
 
 
 def write_in_order(df, order_col, folder, parts):

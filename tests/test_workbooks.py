@@ -7,7 +7,7 @@ import zipfile
 
 from cashlake.jobs import exports
 from cashlake.sources.workbooks import read_workbooks
-from conftest import SF
+from ledger_tables import SF
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
