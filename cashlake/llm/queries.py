@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashlake.llm import (bpe, exact_dedup, hamming_search, html_text, near_duplicates, packing, secret_scan, token_counts,
-                          toxicity)
+from cashlake.llm import (bpe, exact_dedup, hamming_search, html_text, license_scan, near_duplicates, packing, secret_scan,
+                          target_sampling, token_counts, toxicity)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,13 @@ def find_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every string in the documents that could be a secret, and whether it is."""
     forest = secret_scan.fit_forest(secret_scan.example_findings(spark))
     return secret_scan.scan_secrets(table(spark, tables_dir, "documents"), forest)
+
+
+def find_document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License names and notices in every document."""
+    return license_scan.find_licenses(table(spark, tables_dir, "documents"))
+
+
+def draw_benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they look like the benchmark's texts."""
+    return target_sampling.draw_like(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
