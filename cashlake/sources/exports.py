@@ -53,13 +53,13 @@ _QUOTED = r'(?:"(?:[^"]++|"")*+"|")?'
 # One record: fields separated by ';', each optionally opening with a quoted part that may
 # hold separators and line breaks; ends at a line end outside quotes or at the end of text.
 # A carriage return that no line feed follows is text.
-_PLAIN = r"(?:[^;\r\n]++|\r(?!\n))*+"
-RECORD_PATTERN = r"(" + _QUOTED + _PLAIN + r"(?:;" + _QUOTED + _PLAIN + r")*+)(?:\r?\n|\z)"
+PLAIN_PATTERN = r"(?:[^;\r\n]++|\r(?!\n))*+"
+RECORD_PATTERN = r"(" + _QUOTED + PLAIN_PATTERN + r"(?:;" + _QUOTED + PLAIN_PATTERN + r")*+)(?:\r?\n|\z)"
 # One field, matched after a ';' (a ';' is put in front of the record first, so that every
 # match is non-empty and empty fields are never skipped).
 FIELD_PATTERN = r";(" + _QUOTED + r"[^;]*+)"
 
-_BOM = bytes.fromhex("EFBBBF")
+BYTE_ORDER_MARK = bytes.fromhex("EFBBBF")
 
 
 def spread_files(contents: DataFrame, scan: DataFrame) -> DataFrame:
@@ -81,18 +81,27 @@ def decode_exports(contents: DataFrame, keep: tuple[str, ...] = (), scan: DataFr
     the whole file. The mark is not part of ``texto``. ``scan`` is the stored table if
     ``contents`` is joined from it."""
     contents = spread_files(contents, contents if scan is None else scan)
-    bom = F.substring(F.col("content"), 1, 3) == F.lit(_BOM)
+    bom = F.substring(F.col("content"), 1, 3) == F.lit(BYTE_ORDER_MARK)
     body = F.when(bom, F.expr("substring(content, 4)")).otherwise(F.col("content"))
-    as_utf8 = body.cast("string")
-    valid = F.call_function("is_valid_utf8", as_utf8)
+    valid = F.call_function("is_valid_utf8", body.cast("string"))
     return contents.select(
         "object_id", *keep,
         F.when(valid, F.lit("utf-8")).otherwise(F.lit("latin-1")).alias("encoding"),
         bom.alias("bom"),
-        F.when(valid, as_utf8).otherwise(F.decode(body, "ISO-8859-1")).alias("texto"),
+        decoded_text(body, valid).alias("texto"),
     )
 
 
+def decoded_text(body: Column, is_utf8: Column) -> Column:
+    """The bytes ``body`` as text: UTF-8, else Latin-1."""
+    return F.when(is_utf8, body.cast("string")).otherwise(F.decode(body, "ISO-8859-1"))
+
+
+def split_records(text: Column) -> Column:
+    """The records of a text, header included. Blank lines are skipped."""
+    return F.filter(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), F.lit(1)), lambda r: r != "")
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
@@ -107,7 +116,7 @@ def split_fields(record: Column) -> Column:
 def export_records(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per export: its header fields and its data records, in order. Blank lines are skipped,
     before the header too."""
-    every = F.filter(F.regexp_extract_all(F.col("texto"), F.lit(RECORD_PATTERN), F.lit(1)), lambda r: r != "")
+    every = split_records(F.col("texto"))
     count = F.size(every)
     return decoded.select(
         "object_id", *keep, "encoding", "bom",
@@ -117,18 +126,20 @@ def export_records(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def header_columns(header: Column) -> list[Column]:
+    """The header's fields, how many they are, and each ledger column's position among them (0 when
+    the header lacks it)."""
+    return [F.coalesce(header, F.array().cast("array<string>")).alias("header"), F.size(header).alias("largura"),
+            *[F.coalesce(F.array_position(header, h), F.lit(0)).cast("int").alias(f"_at_{c}") for h, c in EXPORT_HEADERS.items()]]
+
+
 def export_lines(decoded: DataFrame, keep: tuple[str, ...] = (), outer: bool = False) -> DataFrame:
     """One row per data record: ``linha`` (1-based among the file's data records), the raw
     record text, its fields, and the header width; plus each ledger column's position in
     the header (0 when the header lacks it). With ``outer`` a file without data records
     keeps one row whose ``linha`` is null."""
     files = export_records(decoded, keep).select(
-        "object_id", *keep, "records", "encoding", "bom",
-        F.size("header").alias("largura"),
-        *[F.coalesce(F.array_position("header", h), F.lit(0)).cast("int").alias(f"_at_{c}")
-          for h, c in EXPORT_HEADERS.items()],
-        F.coalesce(F.col("header"), F.array().cast("array<string>")).alias("header"),
-    )
+        "object_id", *keep, "records", "encoding", "bom", *header_columns(F.col("header")))
     positions = [f"_at_{c}" for c in LEDGER_COLUMNS]
     # Always the outer form: an inner explode lets the optimizer infer a non-empty filter
     # on ``records`` and push it below the join, which would split every file a second
@@ -160,6 +171,10 @@ def read_ledger_csv(contents: DataFrame, keep: tuple[str, ...] = (), scan: DataF
 
     Lines with more fields than the header are dropped; ``linha`` still counts them.
     """
-    lines = export_lines(decode_exports(contents, keep, scan), keep)
+    return kept_lines(export_lines(decode_exports(contents, keep, scan), keep), keep)
+
+
+def kept_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ledger columns of parsed ``lines``, without lines that have more fields than the header."""
     kept = lines.where(F.size("campos") <= F.col("largura"))
     return kept.select("object_id", *keep, "linha", *ledger_cells(kept))
