@@ -3,8 +3,8 @@
 The fact is never deduplicated or aggregated, so it has exactly as many rows as the
 refined ledger. Each key comes from a left join of the row's defaulted label to its
 dimension. The joins are plain equi-joins: adaptive execution turns the ones against
-small dimensions into broadcast hash joins once their real size is known, and falls back
-to a sort-merge join (with skewed supplier keys split) for a dimension too large to ship.
+small dimensions into broadcast hash joins once their real size is known. Of a supplier dimension
+too large to ship, only the heavy suppliers are shipped, and only the other rows are shuffled.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from cashlake.operators.dimensions import (
     build_star_dimensions,
     category_item_code,
 )
+from cashlake.operators.joins import lookup_left_join
 
 FACT_TABLE = "fato_fluxo_caixa"
 
@@ -69,7 +70,10 @@ def build_fact(silver: DataFrame, as_of: dt.datetime | str,
     fact = fact_base(silver, blank_as_null)
     for name in _FACT_LABEL_DIMENSIONS:
         spec = LABEL_DIMENSIONS[name]
-        fact = fact.join(dimensions[name].select(spec.key, spec.label), spec.label, "left")
+        members = dimensions[name].select(spec.key, spec.label)
+        # Suppliers alone can outgrow a broadcast, and a few of them hold much of the ledger.
+        fact = (lookup_left_join(fact, members, spec.label) if name == "dim_fornecedor"
+                else fact.join(members, spec.label, "left"))
     fact = fact.join(dimensions["dim_categoria"].select("fk_categoria", "sk_categoria"),
                      "fk_categoria", "left")
     fact = fact.join(dimensions["dim_tempo"].select("data", "sk_tempo"), "data", "left")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cashlake.operators.joins import broadcast_if_small
 from cashlake.session import checkpoint
 
 DEFAULT_RANGES = 64
@@ -56,8 +57,8 @@ def dense_keys(members: DataFrame, order_col: str, key_col: str,
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(*groups, "_part", "_start",
                            F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    # One row per group and partition: bounded by the group count times ``ranges``.
-    return (placed.join(F.broadcast(offsets), [*groups, "_part"])
+    # Ranges are few; with very many groups there can be too many rows to ship.
+    return (placed.join(broadcast_if_small(offsets) if groups else F.broadcast(offsets), [*groups, "_part"])
             .withColumn(key_col, (F.col("_offset") + F.col("_index") - F.col("_start") + 1).cast("bigint"))
             .drop("_part", "_index", "_start", "_offset"))
 
@@ -92,8 +93,6 @@ def fetch_by_position(keyed: DataFrame, rows: DataFrame, position_col: str) -> D
     is unique in ``rows``). The members are few and already written, so they are shipped
     to every task after a size check and ``rows`` is read once without a shuffle; beyond
     the limit both sides are shuffled on the position."""
-    from cashlake.operators.joins import broadcast_if_small
-
     return rows.join(broadcast_if_small(keyed), position_col)
 
 

@@ -105,7 +105,10 @@ def file_inventory(listing: DataFrame) -> DataFrame:
         "fonte_data": F.when(F.col("created_at").isNotNull(), F.lit("created")).otherwise(F.lit("updated")),
         "tamanho_mb": F.col("size_bytes") / F.lit(1048576.0),
     })
-    return (rank_exports(files)
+    # Numbered in ranges, so that a source with very many files isn't sorted in one task.
+    age = F.timestamp_diff("MICROSECOND", F.col(FILE_TIME), F.lit("9999-12-31").cast("timestamp_ntz"))
+    files = files.withColumn("_age", F.coalesce(age, F.lit(2**63 - 1)))
+    return (dense_keys(files, "_age", "posicao", ["path"], group_cols=["source"])
             .select("source", "nome", "path", "size_bytes", "tamanho_mb", "content_type",
                     FILE_TIME, "fonte_data", "posicao"))
 

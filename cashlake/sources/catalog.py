@@ -24,6 +24,9 @@ from cashlake.session import ensure_checkpoint_dir
 
 WRITE_MODES = ("append", "truncate", "empty")
 CREATE_MODES = ("if_needed", "never")
+#: Table properties that name loads: done, or the table's rows before them.
+LOAD_PROPERTY = "cashlake.load."
+DONE = "done"
 
 
 class PublishError(RuntimeError):
@@ -118,9 +121,32 @@ def switch_table(spark: SparkSession, table: str, location: str) -> None:
     spark.catalog.createTable(table, path=location, source="parquet")
 
 
+def _note_load(spark: SparkSession, table: str, load_id: str, state: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LOAD_PROPERTY}{load_id}' = '{state}')")
+
+
+def _begin_load(spark: SparkSession, table: str, load_id: str) -> bool:
+    """Whether the rows of this load are still to be added. Before they are, the table notes how many
+    rows it has: if a repeated load finds more, they came in before the stop."""
+    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    state = properties.get(f"{LOAD_PROPERTY}{load_id}")
+    if state == DONE:
+        return False
+    spark.catalog.refreshTable(table)
+    rows = spark.table(table).count()
+    if state is not None:
+        return rows == int(state)
+    _note_load(spark, table, load_id, str(rows))
+    return True
+
+
 def publish_table(spark: SparkSession, df: DataFrame, table: str, write_mode: str = "append",
-                  create_mode: str = "if_needed", description: str | None = None) -> int:
-    """Load ``df`` into catalog ``table`` and return the row count read back."""
+                  create_mode: str = "if_needed", description: str | None = None, load_id: str | None = None) -> int:
+    """Load ``df`` into catalog ``table`` and return the row count read back.
+
+    A load with a ``load_id`` (letters, digits, ``-`` and ``_``) adds its rows once, however often it
+    is repeated, also after a stop in its middle. The table keeps the ids of such loads. This needs
+    one writer at a time, as a table in files does anyway."""
     if write_mode not in WRITE_MODES:
         write_mode = "append"
     exists = spark.catalog.tableExists(table)
@@ -133,8 +159,12 @@ def publish_table(spark: SparkSession, df: DataFrame, table: str, write_mode: st
             raise TableNotEmpty(f"{table} has rows and the write mode is 'empty'")
         evolve_schema(spark, table, df.schema)
         target = spark.table(table).schema
-        _aligned(df, target).write.insertInto(table)
+        if load_id is None or _begin_load(spark, table, load_id):
+            _aligned(df, target).write.insertInto(table)
     if description:
         set_description(spark, table, description)
     spark.catalog.refreshTable(table)
-    return spark.table(table).count()
+    rows = spark.table(table).count()
+    if load_id is not None:
+        _note_load(spark, table, load_id, DONE)
+    return rows

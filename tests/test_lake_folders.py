@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cashlake.plans import bronze, pipeline, silver
 from cashlake.sources.exports import REQUIRED_HEADERS
@@ -67,6 +68,21 @@ def test_files_that_cannot_land_leave_the_others_alone(spark, tmp_path):
     assert (stored[1], stored[3]) == (b"\xffx\r\n", b"") and not {2, 5} & set(stored)
 
 
+def test_a_file_whose_write_fails_is_reported_and_the_others_land(spark, tmp_path):
+    ids = list(range(1, 30))
+    listing = spark.createDataFrame([(k, f"bronze/f{k % 3}/{k}.csv", None) for k in ids],
+                                    "object_id bigint, path string, tags struct<instituicao:string>")
+    # Two files can't be read: their content is a number that isn't one.
+    content = F.when(F.col("object_id").isin(7, 20), F.concat("object_id", F.lit("x")).cast("int").cast("string").cast("binary"))
+    contents = spark.createDataFrame([(k,) for k in ids], "object_id bigint").withColumn(
+        "content", content.otherwise(F.col("object_id").cast("string").cast("binary")))
+    report = bronze.land_raw_files(spark, listing, contents, str(tmp_path), AS_OF).collect()
+    assert sorted(r.object_id for r in report) == ids
+    assert {r.object_id: r.source for r in report if r.status == "failed"} == {7: "f1", 20: "f2"}
+    assert {r.object_id: r.content for r in bronze.raw_contents(spark, str(tmp_path)).collect()} == {
+        k: str(k).encode() for k in ids if k not in (7, 20)}
+
+
 def test_replacing_a_table_keeps_the_old_one_until_the_new_one_is_complete(spark, tmp_path):
     folder = str(tmp_path / "table")
     with pytest.raises(MissingLayer):
