@@ -23,14 +23,14 @@ from cashlake.llm.words import LOWER, TextWindow, hash_spans, mix64, split_words
 SEPARATORS = tuple(b for b in range(128) if not chr(b).isalnum())
 #: Beginnings of longer words, in bytes, which are features besides the words.
 BEGINNINGS = (4, 5, 6)
-#: Bounds of the fit: texts of either kind, and features.
+#: Texts of either kind that the classifier is fitted to. How common words are is counted in all.
 SAMPLE_ROWS = 8_000
-FEATURES = 256
-CANDIDATES = 50_000
 #: A feature is in so many confirmed texts at least. There it is so many times as common as in
 #: unlabelled ones, as a share of how many times it would be if no other text had it.
 LEAST_TEXTS = 3
 LEAST_RATIO = 0.5
+#: Features that would pass by chance, on average, if words had nothing to do with toxicity.
+CHANCE_FEATURES = 1
 
 
 def text_features(window: TextWindow) -> tuple[np.ndarray, np.ndarray]:
@@ -74,13 +74,13 @@ class ToxicityModel:
 
 def _distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of a 0-1 matrix, with a column of ones added, and the share of each."""
-    _, first, counts = np.unique(np.packbits(matrix.astype(bool), axis=1), axis=0, return_index=True, return_counts=True)
+    _, first, counts = np.unique(np.packbits(matrix, axis=1), axis=0, return_index=True, return_counts=True)
     rows = np.hstack([matrix[first], np.ones((len(first), 1))]).astype(np.float32)
     return rows, (counts / len(matrix)).astype(np.float32)
 
 
 def nonnegative_pu_fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 500,
-                       rate: float = 0.1, decay: float = 1e-5) -> tuple[np.ndarray, float]:
+                       rate: float = 0.03, decay: float = 1e-5) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear classifier by the non-negative risk estimator with sigmoid
     loss. Rows are texts and columns features; ``prior`` is the share of positive texts."""
     weights = np.zeros(positive.shape[1] + 1, np.float32)
@@ -103,8 +103,8 @@ def nonnegative_pu_fit(positive: np.ndarray, unlabelled: np.ndarray, prior: floa
     return weights[:-1], float(weights[-1])
 
 
-def _common_features(confirmed: DataFrame) -> dict[int, int]:
-    """The features most confirmed texts have, with how many have them."""
+def _common_features(confirmed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features that several confirmed texts have, ascending, and how many have each."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for window in text_windows(batch.column(0)):
@@ -117,9 +117,9 @@ def _common_features(confirmed: DataFrame) -> dict[int, int]:
                                                  ["feature", "texts"])
 
     counts = (confirmed.select("text").mapInArrow(count, "feature long, texts long")
-              .groupBy("feature").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
-              .orderBy(F.desc("texts"), "feature").limit(CANDIDATES))
-    return {r["feature"]: r["texts"] for r in counts.collect()}
+              .groupBy("feature").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= LEAST_TEXTS).toArrow())
+    order = np.argsort(counts.column("feature").to_numpy().view(np.uint64))
+    return counts.column("feature").to_numpy().view(np.uint64)[order], counts.column("texts").to_numpy()[order]
 
 
 def _vectors(texts: DataFrame, features: np.ndarray) -> np.ndarray:
@@ -135,7 +135,7 @@ def _vectors(texts: DataFrame, features: np.ndarray) -> np.ndarray:
                     [pa.ListArray.from_arrays(pa.array(cuts), pa.array(index.astype(np.int32)))], ["index"])
 
     index = texts.select("text").mapInArrow(vectors, "index array<int>").toArrow().column("index").combine_chunks()
-    matrix = np.zeros((len(index), len(features)), np.float32)
+    matrix = np.zeros((len(index), len(features)), bool)
     matrix[np.repeat(np.arange(len(index)), np.diff(index.offsets.to_numpy())), index.flatten().to_numpy()] = 1
     return matrix
 
@@ -160,37 +160,43 @@ def _count_texts(texts: DataFrame, features: np.ndarray) -> tuple[int, np.ndarra
     return found.pop(-1, 0), np.array([found.get(i, 0) for i in range(len(features))])
 
 
+def _beyond_chance(own: np.ndarray, others: np.ndarray, share: float) -> np.ndarray:
+    """Which features are in more confirmed texts (``own``) than chance explains, if confirmed texts
+    are this ``share`` of all: Chernoff's bound for a Poisson count, over all features at once."""
+    expected = (own + others) * share
+    return own * np.log(own / expected) - own + expected >= np.log(len(own) / CHANCE_FEATURES)
+
+
 def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, id_col: str = "doc_id",
                  text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit to the texts whose ids are in ``confirmed`` and to other texts of ``docs``, of which
     ``prior`` is the share of toxic ones.
 
-    At most about ``sample_rows`` of either kind are used, chosen by a hash of their ids. With
-    no confirmed text, or none that has a telling word, every text scores alike and low.
+    Features are all words and beginnings of words that are telling: much more common in confirmed
+    texts than in all others. The weights are fitted to at most about ``sample_rows`` texts of either
+    kind, chosen by a hash of their ids. With no confirmed text, or none that has a telling word,
+    every text scores alike and low. Repeated rows count as often as they come.
     """
     order = F.xxhash64(F.col(id_col), F.lit("fit"))
     ids = confirmed.select(id_col).distinct().orderBy(order).limit(sample_rows)
     ids = F.broadcast(ids)  # sample_rows at most
     texts = docs.select(id_col, F.col(text_col).alias("text"))
     toxic = texts.join(ids, id_col)
-    share = int(min(1.0, sample_rows / max(docs.count(), 1)) * 1_000_000)
-    others = texts.where(F.pmod(order, F.lit(1_000_000)) < share).join(ids, id_col, "left_anti")
+    others = texts.join(ids, id_col, "left_anti")
     none = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -3.0)
-    common = _common_features(toxic)
-    if not common:
+    features, own = _common_features(toxic)
+    if not len(features):
         return none
-    features = np.sort(np.array(list(common), np.int64).view(np.uint64))
     size, seen = _count_texts(others, features)
-    positives = min(sample_rows, toxic.count())
-    own = np.array([common[f] for f in features.view(np.int64).tolist()])
+    positives = toxic.count()
     ratio = (own / positives) / ((seen + 1) / max(size, 1))
     # Even a word of toxic texts alone is in unlabelled ones, as a share of them is toxic.
-    telling = np.flatnonzero(ratio >= LEAST_RATIO / max(prior, 0.01))
-    telling = np.sort(telling[np.argsort(-(own * np.log(ratio))[telling], kind="stable")][:FEATURES])
+    telling = np.flatnonzero((ratio >= LEAST_RATIO / max(prior, 0.01)) & _beyond_chance(own, seen, positives / (positives + size)))
     if not len(telling) or not size:
         return none
     features = features[telling]
-    weights, bias = nonnegative_pu_fit(_vectors(toxic, features), _vectors(others, features), prior)
+    sample = others.where(F.pmod(order, F.lit(1_000_000)) < int(min(1.0, sample_rows / size) * 1_000_000))
+    weights, bias = nonnegative_pu_fit(_vectors(toxic, features), _vectors(sample, features), prior)
     return ToxicityModel(features, weights, bias)
 
 
