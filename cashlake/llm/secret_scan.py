@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 NAMED = r"(?:passw[a-z]{0,4}|passphrase|pwd|secret|token|key|credentials?)[\"']?\s{0,2}[=:]\s{0,2}[\"']?"
 #: Four characters at least that are assigned to such a name; a password in a URL; or at least 12
 #: letters, digits and few other characters, with a digit, and no such character around. The first
-#: look back is for speed: it rules out most places at once.
-CANDIDATE = (r"(?<=[=:]\s{0,2}[\"']?)(?<=(?i:" + NAMED + r"))[^\s\"'<>;,]{3,}[^\s\"'<>;,.]"
+#: looks back are for speed: they rule out most places at once.
+CANDIDATE = (r"(?<=[=:\s\"'])(?<=[=:]\s{0,2}[\"']?)(?<=(?i:" + NAMED + r"))[^\s\"'<>;,]{3,}[^\s\"'<>;,.]"
              r"|(?<=:)(?<=://[^\s:@/]{0,64}:)[^\s:@/]{3,}(?=@)"
              r"|(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+={0,2}")
 #: Ordinary words that make up names rather than secrets.
