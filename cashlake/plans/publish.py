@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,8 @@ from cashlake.operators.dimensions import STAR_DIMENSIONS
 from cashlake.operators.facts import FACT_TABLE
 from cashlake.operators.manifest import GOLD_PREFIX, latest_version_per_table
 from cashlake.operators.quality import value_text
-from cashlake.sources.catalog import conform_types, ensure_database, publish_table, set_description, store_aside, switch_table
+from cashlake.sources import releases
+from cashlake.sources.catalog import conform_types, ensure_database, publish_table
 from cashlake.sources.folders import list_stored_tables
 
 log = logging.getLogger(__name__)
@@ -62,16 +63,31 @@ def _load(spark: SparkSession, name: str, read: Callable[[], DataFrame], databas
         return target, "failed", None
 
 
+def store_layer(spark: SparkSession, tables: dict[str, DataFrame], database: str = DATABASE) -> str:
+    """Store ``tables`` as a release that readers don't see yet; returns its id."""
+    return releases.store_release(spark, {f"{name}{SUFFIX}": conform_types(df) for name, df in tables.items()}, database)
+
+
+def show_release(spark: SparkSession, release: str, names: Iterable[str] = tuple(DESCRIPTIONS), database: str = DATABASE) -> None:
+    """Put a stored ``release`` in force, a new one or an earlier one: all tables change in one step."""
+    releases.make_current(spark, {f"{name}{SUFFIX}": DESCRIPTIONS.get(name, "") for name in names}, database, release)
+
+
 def replace_layer(spark: SparkSession, tables: dict[str, DataFrame], database: str = DATABASE) -> None:
-    """Replace the published ``tables`` together: all are written before the first one changes in
-    the catalog, so a failed write leaves every table as it was."""
-    ensure_database(spark, database)
-    targets = {name: f"{database}.{name}{SUFFIX}" for name in tables}
-    written = {name: store_aside(spark, conform_types(df), targets[name]) for name, df in tables.items()}
-    for name, location in written.items():
-        switch_table(spark, targets[name], location)
-        if name in DESCRIPTIONS:
-            set_description(spark, targets[name], DESCRIPTIONS[name])
+    """Replace the published ``tables`` together: all are stored before readers see any of them, so a
+    failed write leaves every table as it was."""
+    show_release(spark, store_layer(spark, tables, database), tables, database)
+
+
+def release_report(spark: SparkSession, names: Iterable[str] = tuple(DESCRIPTIONS), database: str = DATABASE) -> DataFrame:
+    """Each stored release's tables with their rows, whether the release is in force, and then the
+    rows that readers get."""
+    targets = [f"{name}{SUFFIX}" for name in names]
+    sizes, current = releases.release_sizes(spark, targets, database), releases.current_release(spark, database)
+    rows = [(release, f"{database}.{target}", sizes.get((release, target), 0), release == current,
+             spark.table(f"{database}.{target}").count() if release == current else None)
+            for release in {release for release, _ in sizes} for target in targets]
+    return spark.createDataFrame(rows, "publicacao string, tabela_destino string, linhas bigint, vigente boolean, linhas_lidas bigint")
 
 
 def publish_latest_versions(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:

@@ -74,6 +74,10 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
 
+def is_view(spark: SparkSession, table: str) -> bool:
+    return spark.catalog.getTable(table).tableType == "VIEW"
+
+
 def set_description(spark: SparkSession, table: str, description: str) -> None:
     text = description.replace("'", "\\'")
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('comment' = '{text}')")
@@ -113,11 +117,14 @@ def switch_table(spark: SparkSession, table: str, location: str) -> None:
         return [(f.name, f.dataType) for f in df.schema.fields]
 
     if spark.catalog.tableExists(table):
-        if shape(spark.table(table)) == shape(spark.read.parquet(location)):
+        if is_view(spark, table):
+            spark.sql(f"DROP VIEW {table}")
+        elif shape(spark.table(table)) == shape(spark.read.parquet(location)):
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
             spark.catalog.refreshTable(table)
             return
-        spark.sql(f"DROP TABLE {table}")
+        else:
+            spark.sql(f"DROP TABLE {table}")
     spark.catalog.createTable(table, path=location, source="parquet")
 
 
@@ -155,6 +162,8 @@ def publish_table(spark: SparkSession, df: DataFrame, table: str, write_mode: st
     if not exists or write_mode == "truncate":
         switch_table(spark, table, store_aside(spark, df, table))
     else:
+        if is_view(spark, table):
+            raise PublishError(f"{table} is part of a release; rows can only be added to tables of their own")
         if write_mode == "empty" and not spark.table(table).isEmpty():
             raise TableNotEmpty(f"{table} has rows and the write mode is 'empty'")
         evolve_schema(spark, table, df.schema)
