@@ -26,7 +26,8 @@ from cashlake.sources.exports import EXPORT_HEADERS, LEDGER_COLUMNS, spread_file
 RELATION = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
 #: What a file that is no readable workbook raises.
-BROKEN = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, EOFError, NotImplementedError)
+BROKEN = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, ArithmeticError, EOFError,
+          NotImplementedError)
 
 
 def _text(item: ElementTree.Element) -> str:

@@ -13,8 +13,9 @@ MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def workbook() -> bytes:
-    """A made-up workbook whose first sheet is the second part, with a skipped row and cell."""
+def workbook(without: str = "") -> bytes:
+    """A made-up workbook whose first sheet is the second part, with a skipped row and cell. Its parts
+    lack the text ``without``."""
     parts = {
         "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{LINKS}"><sheets><sheet name="L" r:id="b"/><sheet name="R" r:id="a"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": '<Relationships><Relationship Id="a" Target="worksheets/sheet1.xml"/>'
@@ -28,16 +29,16 @@ def workbook() -> bytes:
     file = io.BytesIO()
     with zipfile.ZipFile(file, "w") as book:
         for name, text in parts.items():
-            book.writestr(name, text)
+            book.writestr(name, text.replace(without, "") if without else text)
     return file.getvalue()
 
 
 def test_cells_are_written_as_in_csv_exports(spark):
-    files = spark.createDataFrame([(1, workbook()), (2, b"broken"), (3, None)], "object_id long, content binary")
+    files = spark.createDataFrame([(1, workbook()), (2, b"broken"), (3, None), (4, workbook("<si><t>001547</t></si>"))], "object_id long, content binary")
     rows = read_workbooks(files).select("object_id", "linha", "data_texto", "valor_texto", "numero_documento", "conta").collect()
     assert sorted(map(tuple, rows), key=lambda r: (r[0], r[1] or 0)) == [
         (1, 1, "01/07/2024 18:00:00", "-1.234,50", "001547", None), (1, 2, "02/07/2024", None, "202570", None),
-        (2, None, None, None, None, None), (3, None, None, None, None, None)]
+        (2, None, None, None, None, None), (3, None, None, None, None, None), (4, None, None, None, None, None)]
 
 
 def test_stored_workbooks_are_read_whole(spark):
