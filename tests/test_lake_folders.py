@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cashlake.plans import bronze, pipeline, silver
 from cashlake.sources.exports import REQUIRED_HEADERS
-from cashlake.sources.folders import read_export_folder
+from cashlake.sources.folders import HiddenExports, read_export_folder
 from cashlake.sources.layers import MissingLayer, current_version, new_version, read_layer, replace_table, write_table
 
 AS_OF = dt.datetime(2025, 3, 1)
@@ -47,6 +47,15 @@ def test_folder_of_exports_is_refined(spark, tmp_path, sources):
     assert [(r.camada, r.linhas, r.status) for r in report.collect()] == [("gold", 3, "ok"), ("publish", 3, "ok")]
 
 
+@pytest.mark.parametrize("source, name", [("casa_um", "_new.csv"), ("casa_um", ".new.csv"), ("_casa", "new.csv")])
+def test_hidden_exports_are_refused(spark, tmp_path, source, name):
+    write_export(tmp_path, "casa_um", "old.csv", ["antigo"], 1_700_000_000)
+    read_export_folder(spark, str(tmp_path))
+    write_export(tmp_path, source, name, ["novo"], 1_700_100_000)
+    with pytest.raises(HiddenExports, match=name):
+        read_export_folder(spark, str(tmp_path))
+
+
 def test_without_usable_export_nothing_is_refined(spark, tmp_path, sources):
     write_export(tmp_path / "inbox", "unknown", "a.csv", ["Ana"], 1_700_000_000)
     listing, contents = read_export_folder(spark, str(tmp_path / "inbox"))
