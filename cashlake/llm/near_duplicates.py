@@ -2,9 +2,9 @@
 
 Sets of shingles get PartEnum signatures (see ``shingles``): every two sets that are similar
 enough share one. Sets that share a signature with a few others are compared with these. Where
-many share one, as with a passage that stands in many texts, their sets are signed again with
-less crowded signatures. What stays crowded after that are mostly large groups of near copies:
-there, sets are compared with a few pivots, and only those not yet connected with more of them.
+many share one, as with a passage that stands in many texts or a large group of near copies,
+tasks compare short sketches of the sets that aren't connected yet, in blocks, and only the
+closest of the likely pairs are verified, more of them in each round until none is left.
 """
 
 from __future__ import annotations
@@ -13,18 +13,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashlake.llm.shingles import may_be_similar, parity_sketch, set_hashes, set_signatures, shingle_sets
+from cashlake.llm.shared_signatures import sets_that_meet, signature_bits
+from cashlake.llm.shingles import likely_pairs, may_be_similar, parity_sketch, set_hashes, set_signatures, shingle_sets
 from cashlake.llm.words import text_windows
 from cashlake.operators.components import connected_components
 from cashlake.session import checkpoint
 
 WORDS = 5
 PERCENT = 75
-#: Sets under one signature up to which all of them are compared with each other.
-CROWD = 6
+#: Sets in one block of a crowded signature, and rows that one task compares at a time, about.
+BLOCK_ROWS = 2048
+TASK_ROWS = 50_000
 #: Ids or signatures (8 bytes each) up to which a list of them is shipped to every task.
 SHIPPED_ROWS = 1_000_000
 
@@ -50,19 +52,14 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(describe, f"id {kind}, n_shingles long, node long, sketch binary")
 
 
-def _sign(docs: DataFrame, words: int, percent: int, every: bool = False) -> DataFrame:
-    """``signature`` and ``node`` of every set; ``docs`` may name crowded signatures to avoid.
-    With ``every``, all that a set could sign with."""
+def _sign(docs: DataFrame, words: int, percent: int, bits: int) -> DataFrame:
+    """``signature`` and ``node`` of every set."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            avoid = batch.column("crowded") if "crowded" in batch.schema.names else None
             for window in text_windows(batch.column(1)):
                 shingles, bounds = shingle_sets(window, words)
                 nodes = set_hashes(shingles, bounds).view(np.int64)
-                found = [set_signatures(
-                    shingles[bounds[r]:bounds[r + 1]], percent,
-                    None if avoid is None else np.sort(np.array(avoid[window.first + r].as_py(), np.int64).view(np.uint64)), every)
-                    for r in range(window.rows)]
+                found = [set_signatures(shingles[a:b], percent, bits) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(nodes, [len(x) for x in found]))],
                     ["signature", "node"])
@@ -70,28 +67,6 @@ def _sign(docs: DataFrame, words: int, percent: int, every: bool = False) -> Dat
     return docs.mapInArrow(sign, "signature long, node long")
 
 
-def _shared(signed: DataFrame) -> DataFrame:
-    """The rows of ``signed`` whose signature other rows have too."""
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((2, 0), np.int64)  # the last row, whose successor is in the next batch
-        told = False  # whether it shares its signature with the row before it
-        for batch in batches:
-            rows = np.hstack([held, np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])])
-            if not rows.shape[1]:
-                continue
-            same = rows[0, 1:] == rows[0, :-1]
-            shared = np.append(same, False) | np.append(told, same)
-            held, told = rows[:, -1:], bool(shared[-1])
-            out = rows[:, :-1][:, shared[:-1]]
-            yield pa.RecordBatch.from_arrays([pa.array(out[0]), pa.array(out[1])], ["signature", "node"])
-        if told:
-            yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], ["signature", "node"])
-
-    # Sorted by one number, which is much faster than by two.
-    ordered = signed.repartition(F.col("signature")).sortWithinPartitions("signature")
-    return ordered.mapInArrow(keep, "signature long, node long")
-
-
 class _Sets:
     """The texts behind set hashes: ``nodes`` has one id for each set, ``docs`` the text."""
 
@@ -148,56 +123,62 @@ class _Sets:
                           .select("a", "b"))
 
 
-def _pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Each pivot with the other members under its signature, each pair once."""
-    return (members.join(pivots, "signature").where(F.col("node") != F.col("pivot"))
-            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
+def _blocks(crowds: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets of each crowded signature that hold more than one group, with their sketches. Large
+    crowds are cut into blocks, and each two blocks meet in one ``part``."""
+    labelled = (crowds.join(_shipped(groups), "node", "left").withColumn("component", F.coalesce("component", "node")))
+    open_ = (labelled.groupBy("signature").agg(F.count(F.lit(1)).alias("_rows"), F.min("component").alias("_low"), F.max("component").alias("_high"))
+             .where("_low < _high").select("signature", F.ceil(F.col("_rows") / BLOCK_ROWS).cast("int").alias("_blocks")))
+    own, other = F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int"), F.col("_other")
+    return (labelled.join(_shipped(checkpoint(open_)), "signature").join(nodes.select("node", "size", "sketch"), "node")
+            .withColumn("block", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+            .select(F.xxhash64("signature", F.least("block", other), F.greatest("block", other)).alias("part"),
+                    (F.col("block") != other).alias("mixed"), "block", "node", "component", "size", "sketch"))
+
+
+def _closest(blocks: DataFrame, tasks: int, percent: int, most: int) -> DataFrame:
+    """Likely pairs of sets from different groups: for each set and part the ``most`` closest, and
+    whether there are ``more``."""
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("part").combine_chunks()
+        part, mixed, block, node, component, size = (
+            table.column(c).to_numpy() for c in ("part", "mixed", "block", "node", "component", "size"))
+        sketches = table.column("sketch").to_pylist()
+        cuts, found = np.flatnonzero(np.append(np.append(True, part[1:] != part[:-1]), True)).tolist(), []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            # In a part of two blocks, sets of the same block are left to that block's own part. A
+            # block's row says whether it is mixed; both blocks of a mixed part say so.
+            sides = block[a:b] if mixed[a] else None
+            rows, more = likely_pairs(sketches[a:b], size[a:b], component[a:b], sides, percent, most)
+            found.append(np.column_stack([np.sort(node[a:b][rows], axis=1), more]))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "more": pairs[:, 2].astype(bool)})
+
+    return (blocks.groupBy(F.pmod("part", F.lit(tasks)).alias("_task")).applyInArrow(
+        lambda key, table: compare(table), "a long, b long, more boolean"))
 
 
 def similar_groups(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
     """``node`` and ``component`` of all sets that are similar enough to another, directly or over
     others; sets are given by their hashes."""
     sets = _Sets(docs, described, words, percent)
-    count = F.count(F.lit(1)).over(Window.partitionBy("signature"))
-    first = checkpoint(_shared(_sign(sets.docs, words, percent)))
-    sizes = first.groupBy("signature").count()
-    # The list is short beside the signatures, most of which then needn't be shuffled again.
-    crowded = _shipped(checkpoint(sizes.where(F.col("count") > CROWD).select("signature")))
-    few = first.join(crowded, "signature", "left_anti")
-    # A similar pair either shares an uncrowded signature, or both sets have crowded ones. These
-    # sets must know of all crowded signatures they could use, so that they rank them alike.
-    affected = first.join(crowded, "signature").select("node").distinct()
-    avoid = (_sign(sets.texts(affected).select("id", "text"), words, percent, every=True).join(crowded, "signature")
-             .groupBy("node").agg(F.collect_set("signature").alias("crowded")))
-    again = checkpoint(_shared(_sign(sets.texts(avoid).select("id", "text", "crowded"), words, percent))
-                       .withColumn("_members", count))
-    few = few.unionByName(again.where(F.col("_members") <= CROWD).select("signature", "node"))
-    many = again.where(F.col("_members") > CROWD).select("signature", "node")
-    small = _pairs(few, few.withColumnRenamed("node", "pivot"))
-    smallest = many.groupBy("signature").agg(F.min("node").alias("pivot"))
-    links = sets.similar(small.unionByName(_pairs(many, smallest)).distinct())
-    left, pivots = many.join(smallest.withColumnRenamed("pivot", "node"), ["signature", "node"], "left_anti"), CROWD
+    elements = sets.nodes.agg(F.sum("size")).first()[0] or 0  # sets have about as many signatures
+    bits = signature_bits(elements)
+    met = checkpoint(sets_that_meet(_sign(sets.docs, words, percent, bits), elements, bits))
+    groups = checkpoint(connected_components(sets.similar(met.where("signature is null").select("a", "b").distinct())))
+    crowds, most = met.where("signature is not null").select("signature", F.col("a").alias("node")), 8
+    tasks = 1 + crowds.count() // TASK_ROWS
     while True:
-        groups = connected_components(links)
-        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        left = checkpoint(left.select("signature", "node").join(groups, "node", "left")
-                          .withColumn("component", F.coalesce("component", "node")))
-        # Signatures whose sets are all connected by now have nothing to add.
-        shares = left.groupBy("signature", "component").count()
-        open_ = (shares.groupBy("signature").agg(F.count(F.lit(1)).alias("_groups"), F.max_by("component", "count").alias("_largest"))
-                 .where("_groups > 1").select("signature", "_largest"))
-        left = checkpoint(left.join(open_, "signature"))
-        if left.isEmpty():
+        likely = checkpoint(_closest(_blocks(crowds, sets.nodes, groups), tasks, percent, most))
+        if likely.isEmpty():
             return groups
-        # Every set outside the largest group becomes a pivot in time, more of them each round.
-        order = Window.partitionBy("signature").orderBy("node")
-        chosen = (left.where(F.col("component") != F.col("_largest")).withColumn("_rank", F.row_number().over(order))
-                  .where(F.col("_rank") <= pivots).select("signature", F.col("node").alias("pivot")))
-        pairs = _pairs(left.join(chosen.select("signature").distinct(), "signature"), chosen.select("signature", "pivot"))
         # What is connected already goes on as one link for each set.
-        links = known.unionByName(sets.similar(pairs))
-        left = left.join(chosen.select("signature", F.col("pivot").alias("node")), ["signature", "node"], "left_anti")
-        pivots *= 16
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(
+            sets.similar(likely.select("a", "b").distinct()))
+        groups = checkpoint(connected_components(links))
+        if likely.where("more").isEmpty():
+            return groups
+        most *= 16
 
 
 def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,

@@ -74,7 +74,7 @@ def partition_limits(partitions: int) -> np.ndarray:
 def parity_sketch(shingles: np.ndarray) -> bytes:
     """Whether each cell of a table holds an odd number of the set's elements. The sketches of
     two sets can't differ in more bits than the sets differ in elements."""
-    bits = max(LEAST_BITS, 1 << (len(shingles) - 1).bit_length() if len(shingles) else 0)
+    bits = max(LEAST_BITS, 1 << (2 * len(shingles) - 1).bit_length() if len(shingles) else 0)
     counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
@@ -91,16 +91,50 @@ def may_be_similar(a: bytes, size_a: int, b: bytes, size_b: int, percent: int) -
     return int(np.bitwise_count(x ^ y).sum()) <= differ
 
 
-def set_signatures(shingles: np.ndarray, percent: int, crowded: np.ndarray | None = None,
-                   every: bool = False) -> np.ndarray:
-    """Signatures of one set (ascending shingles): any other set that is at least ``percent``
-    similar has one of them too.
+def likely_pairs(sketches: list[bytes], sizes: np.ndarray, groups: np.ndarray, sides: np.ndarray | None, percent: int,
+                 most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows from different ``groups`` (and ``sides``, if given) that may be ``percent``
+    similar by their sketches: for each row the ``most`` closest of those that it comes first in,
+    and whether it has more."""
+    lengths, pairs, more = np.array([len(s) for s in sketches]), [np.zeros((0, 2), np.int64)], [np.zeros(0, bool)]
+    for length in np.unique(lengths).tolist():
+        rows = np.flatnonzero(lengths == length)
+        table = np.frombuffer(b"".join(sketches[r] for r in rows), "<u8").reshape(len(rows), -1)
+        # Sizes of similar sets differ by less than two, so that a sketch is at most twice as long.
+        longer = np.flatnonzero(lengths == 2 * length)
+        others = np.concatenate([rows, longer])
+        if len(longer):
+            halves = np.frombuffer(b"".join(sketches[r] for r in longer), "<u8").reshape(len(longer), 2, -1)
+            table = np.concatenate([table, halves[:, 0] ^ halves[:, 1]])
+        step = max(1, (1 << 20) // table.size)
+        for first in range(0, len(rows), step):
+            mine = rows[first:first + step, None]
+            differ = (sizes[mine] + sizes[others]) * (100 - percent) // (100 + percent)
+            good = (groups[mine] != groups[others]) & (np.arange(first, first + len(mine))[:, None] < np.arange(len(others)))
+            good &= abs(sizes[mine] - sizes[others]) <= differ
+            if sides is not None:
+                good &= sides[mine] != sides[others]
+            x, y = np.nonzero(good)
+            apart = np.bitwise_count(table[first + x] ^ table[y]).sum(axis=1, dtype=np.int64)
+            near = apart <= differ[x, y]
+            x, y, apart = x[near], y[near], apart[near]
+            order = np.lexsort((apart, x))
+            x, y = x[order], y[order]
+            place = np.arange(len(x)) - np.searchsorted(x, x)
+            kept = place < most
+            pairs.append(np.stack([mine[x[kept], 0], others[y[kept]]], axis=1))
+            more.append((np.bincount(x, minlength=len(mine)) > most)[x[kept]])
+    return np.concatenate(pairs), np.concatenate(more)
+
+
+def set_signatures(shingles: np.ndarray, percent: int, bits: int) -> np.ndarray:
+    """Signatures of one set (ascending shingles), of at most 55 ``bits``: any other set that is
+    at least ``percent`` similar has one of them too.
 
     A set is signed for its own band of sizes and, if a similar set can be in the next one, for
-    that too. Of the partitions it signs as many as can differ and one more: those outside
-    ``crowded`` (ascending signatures) first, then those with the most elements. Partitions that
-    two sets have in common rank alike in both, so both sign one of them. With ``every``, it
-    signs all partitions.
+    that too. Of the partitions it signs as many as can differ and one more, those with the most
+    elements first. Partitions that two sets have in common rank alike in both, so both sign one
+    of them.
     """
     size, out = len(shingles), []
     if not size:
@@ -120,14 +154,11 @@ def set_signatures(shingles: np.ndarray, percent: int, crowded: np.ndarray | Non
         cuts = np.concatenate([[0], np.searchsorted(shingles, partition_limits(partitions)), [size]])
         counts = np.diff(cuts)
         content = mix64(sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(partitions, dtype=np.uint64))
-        signatures = mix64(content + np.uint64(top))
-        if every or differ + 1 >= partitions:
+        signatures = mix64(content + np.uint64(top)) >> np.uint64(64 - bits)
+        if differ + 1 >= partitions:
             out.append(signatures)
             continue
-        # One number to rank by: crowded or not, few elements, and the signature's upper bits.
-        rank = (255 - np.minimum(counts, 255)).astype(np.uint64) << np.uint64(55) | signatures >> np.uint64(9)
-        if crowded is not None and len(crowded):
-            full = crowded[np.searchsorted(crowded, signatures).clip(max=len(crowded) - 1)] == signatures
-            rank |= full.astype(np.uint64) << np.uint64(63)
+        # One number to rank by: few elements, then the signature.
+        rank = (255 - np.minimum(counts, 255)).astype(np.uint64) << np.uint64(55) | signatures
         out.append(signatures[np.argpartition(rank, differ)[:differ + 1]])
     return np.concatenate(out)
