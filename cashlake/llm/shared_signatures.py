@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 CROWD = 32
 #: Signatures that one task sends at once, and those that one owner compares, about.
 MESSAGE_ROWS = 1 << 20
-OWNER_ROWS = 4_000_000
+OWNER_ROWS = 2_000_000
 
 
 def signature_bits(rows: int) -> int:
