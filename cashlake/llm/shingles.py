@@ -31,7 +31,7 @@ def shingle_sets(window: TextWindow, words: int) -> tuple[np.ndarray, np.ndarray
     bounds = np.searchsorted(rows, np.arange(window.rows + 1))
     counts = np.diff(bounds)
     rolled = np.zeros(len(hashes), np.uint64)
-    for k in range(words):
+    for k in range(min(words, len(hashes))):
         rolled[:len(hashes) - k] = mix64(rolled[:len(hashes) - k] + hashes[k:] + np.uint64(k + 1))
     place = np.arange(len(hashes)) - bounds[rows]
     whole = place + words <= counts[rows]

@@ -52,3 +52,10 @@ def test_groups_in_crowds_equal_all_pairs(spark, monkeypatch):
     docs = spark.createDataFrame([(k, " ".join(t), k) for k, t in enumerate(texts)], "doc_id long, text string, node long")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.group_similar(docs).collect()}
     assert got == {k: (len(s), label[k]) for k, s in enumerate(sets)}
+
+
+def test_tables_of_a_few_words(spark):
+    rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (4, "A  b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = sorted(map(tuple, near_duplicates.group_similar(docs).collect()))
+    assert got == [(1, 0, 1), (2, 0, 2), (3, 1, 3), (3, 1, 3), (4, 1, 3)]
