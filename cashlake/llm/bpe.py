@@ -24,6 +24,8 @@ from cashlake.llm.words import Memo, TextWindow, WHITE_SPACE, hash_spans, text_w
 ROLLING_BYTES = 16
 CHUNK_BITS = 9
 MEMO_PIECES = 700_000
+#: Chunks are reused among texts of about so many bytes.
+REUSE_BYTES = 1 << 20
 ENCODED = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -163,7 +165,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_i
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = chunk_encoder(tokenizer_path)
         for batch in batches:
-            for window in text_windows(batch.column(1)):
+            for window in text_windows(batch.column(1), REUSE_BYTES):
                 counts, ids, texts = zip(*encoder.encode(window))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(window.first, window.rows), pa.array(counts, pa.int64()),

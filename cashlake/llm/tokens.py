@@ -13,7 +13,8 @@ import numpy as np
 
 from cashlake.llm.words import Memo, TextWindow, hash_spans, split_words
 
-MEMO_WORDS = 1_500_000
+#: Words that one process knows. An executor may run several processes, each with its own.
+MEMO_WORDS = 600_000
 #: Characters that every Unicode version classes alike and that no normal form changes: ASCII
 #: and the letters of Latin alphabets.
 PLAIN = re.compile(r"[\t\n\r\x20-\x7E\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]*")

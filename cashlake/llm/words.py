@@ -1,6 +1,6 @@
 """Vectorised handling of words in Arrow string columns.
 
-A text column is taken apart in windows of whole documents, a few megabytes at a time. Words
+A text column is taken apart in windows of whole documents, some hundred kilobytes at a time. Words
 are spans of the window's UTF-8 bytes with a 64-bit hash each, so that repeated words can be
 recognised, and worked on once, without making a Python string for each of them.
 """
@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-WINDOW_BYTES = 1 << 20
+#: Texts are taken apart about so many bytes at a time; arrays made from them are up to 30 times as large.
+WINDOW_BYTES = 1 << 18
 #: Space and the control characters from tab to carriage return.
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
