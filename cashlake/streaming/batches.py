@@ -42,3 +42,15 @@ def latest_batch(spark: SparkSession, output_dir: str) -> DataFrame | None:
         return None
     newest = df.agg(F.max(BATCH_COL)).scalar()
     return df.where(F.col(BATCH_COL) == newest).drop(BATCH_COL)
+
+
+def newest_finished_batch(spark: SparkSession, output_dir: str, before: int | None = None) -> int | None:
+    """The newest batch (optionally of those earlier than ``before``) whose output was written to
+    its end, or None."""
+    if not _exists(spark, output_dir):
+        return None
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(output_dir)
+    names = [f.getPath().getName() for f in
+             folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)]
+    found = sorted((int(n.partition("=")[2]) for n in names if n.startswith(f"{BATCH_COL}=")), reverse=True)
+    return next((k for k in found if (before is None or k < before) and _exists(spark, f"{batch_path(output_dir, k)}/_SUCCESS")), None)

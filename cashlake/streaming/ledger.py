@@ -19,7 +19,7 @@ from cashlake.operators.dimensions import (
 from cashlake.operators.facts import build_fact
 from cashlake.operators.keys import dense_keys, first_appearance
 from cashlake.operators.reports import TOTAL_TYPE, cash_entries
-from cashlake.streaming.batches import BATCH_COL, read_batches, write_batch
+from cashlake.streaming.batches import BATCH_COL, batch_path, newest_finished_batch, read_batches, write_batch
 
 DIMENSION_KEYS = {
     "dim_instituicao": "sk_instituicao", "dim_tipo_lancamento": "sk_tipo_lancamento",
@@ -96,21 +96,35 @@ def daily_net_flow_state(ledger_stream: DataFrame) -> DataFrame:
                     (F.col("entradas") - F.col("saidas")).cast(TOTAL_TYPE).alias("liquido"), "lancamentos"))
 
 
-def daily_net_flow(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current totals of every day: of each, those of the last batch that changed it."""
+def daily_net_flow(spark: SparkSession, output_dir: str, before: int | None = None) -> DataFrame:
+    """The current totals of every day: of each, those of the last batch that changed it. Only what
+    was stored since all totals were last merged (optionally before a batch) is read."""
     totals = ["entradas", "saidas", "liquido", "lancamentos"]
-    newest = (spark.read.parquet(output_dir).groupBy("instituicao", "dia")
-              .agg(F.max_by(F.struct(*totals), BATCH_COL).alias("_newest")))
+    stored = spark.read.parquet(f"{output_dir}/changes")
+    merged = newest_finished_batch(spark, f"{output_dir}/merged", before)
+    if merged is not None:
+        whole = spark.read.parquet(batch_path(f"{output_dir}/merged", merged)).withColumn(BATCH_COL, F.lit(merged))
+        stored = stored.where(F.col(BATCH_COL) > merged).unionByName(whole)
+    newest = stored.groupBy("instituicao", "dia").agg(F.max_by(F.struct(*totals), BATCH_COL).alias("_newest"))
     return newest.select("instituicao", "dia", "_newest.*")
 
 
 def start_daily_net_flow(ledger_stream: DataFrame, checkpoint_dir: str, output_dir: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, merge_every: int = 100) -> StreamingQuery:
     """Keep daily flows per institution current. Each batch stores only the days that it changed;
-    ``daily_net_flow`` reads them."""
+    ``daily_net_flow`` reads them. Every ``merge_every`` batches the totals of all days are stored
+    together, so that reading them doesn't slow down with the age of the stream. Changes up to the
+    newest merged batch are no longer read and may be deleted."""
+    spark = ledger_stream.sparkSession
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        write_batch(changed, f"{output_dir}/changes", batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            # A repeated batch starts from the totals merged before it.
+            write_batch(daily_net_flow(spark, output_dir, before=batch_id), f"{output_dir}/merged", batch_id)
+
     return (daily_net_flow_state(ledger_stream).writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(lambda df, batch_id: write_batch(df, output_dir, batch_id))
+            .option("checkpointLocation", checkpoint_dir).foreachBatch(store)
             .trigger(availableNow=available_now).start())
 
 

@@ -3,8 +3,10 @@ restarted from their checkpoints; each ends equal to its batch counterpart."""
 
 from __future__ import annotations
 
+import shutil
 import time
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from cashlake.jobs import ledger, listing
 from cashlake.jobs.ledger import AS_OF
 from cashlake.streaming import ledger as ledger_streams
 from cashlake.streaming import listing as listing_streams
-from cashlake.streaming.batches import latest_batch
+from cashlake.streaming.batches import latest_batch, newest_finished_batch
 from ledger_tables import SF, SMALL
 
 
@@ -53,17 +55,24 @@ def test_fact_append_with_restart_equals_batch_fact(spark, tmp_path):
     assert rows(got_dim.select(*supplier_dim.columns)) == rows(supplier_dim)
 
 
-def test_daily_net_flow_with_restart(spark, tmp_path):
+@pytest.mark.parametrize("merge_every", [100, 3])
+def test_daily_net_flow_with_restart(spark, tmp_path, merge_every):
     from cashlake.operators.reports import cash_entries
 
     table = spark.read.parquet(f"{SMALL}/silver_ledger.parquet")
     out = str(tmp_path / "out")
     run_twice(spark, table, "row_ord", tmp_path,
-              lambda s, c: ledger_streams.start_daily_net_flow(s, c, out))
+              lambda s, c: ledger_streams.start_daily_net_flow(s, c, out, merge_every=merge_every))
     want = (cash_entries(table).groupBy("instituicao", "dia")
             .agg(F.sum("entrada").alias("e"), F.sum("saida").alias("s"), F.count(F.lit(1)).alias("n")))
     got = ledger_streams.daily_net_flow(spark, out).select("instituicao", "dia", "entradas", "saidas", "lancamentos")
     assert rows(got) == rows(want)
+    merged = newest_finished_batch(spark, f"{out}/merged")
+    assert merged == (2 if merge_every == 3 else None)
+    if merged:  # what was merged isn't read again, and a merge that was cut short doesn't count
+        shutil.rmtree(f"{out}/changes/batch_id=0")
+        (tmp_path / "out/merged/batch_id=3").mkdir()
+        assert rows(ledger_streams.daily_net_flow(spark, out).select(*got.columns)) == rows(want)
 
 
 def test_listing_watchers_with_restart(spark, tmp_path):
