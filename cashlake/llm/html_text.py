@@ -1,10 +1,13 @@
-"""Main text of web pages, by markup and by comparison with the page at the nearest URL.
+"""Main text of web pages, by comparison with the pages at the nearest URLs and by markup.
 
-What stands inside an article element, or inside navigation, footers, adverts and the like, is
-told by the markup. For all other lines, a page is compared with the nearest one, in the order of
-URL paths within the host, that isn't a copy or near copy of it: lines that both pages share, aligned by their longest common
-subsequence, belong to the site's template and are deleted. Lines of the article itself are
-never deleted, as different articles may share a line.
+Every page is compared with the nearest ones, in the order of URL paths within the host, that aren't
+copies or near copies of it. Lines that both pages share, aligned by their longest common
+subsequence, may belong to the site's template; the others are the page's own. An article is
+whatever article element has lines of the page's own, and it is kept whole, as different articles may
+share a line. An article element that stands on the pages before and after as well is a part of the template,
+such as a teaser. In pages without article elements, shared lines are deleted one by one.
+
+Navigation, footers, adverts and the like differ from page to page, so markup rules them out.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cashlake.operators.joins import broadcast_if_small
 from cashlake.session import checkpoint
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.S)
@@ -84,11 +88,13 @@ class _Blocks:
     """The text blocks of a page, and which of them lie outside the article."""
 
     def __init__(self) -> None:
-        self.lines: list[tuple[str, bool]] = []
+        self.lines: list[tuple[str, int]] = []
         self.parts: list[str] = []
         self.open: list[_Open] = []
         self.known = [Counter()]  # names of open elements, since each one that bounds
-        self.asides = self.inside = 0  # open ones, and open articles
+        self.asides = 0  # open ones
+        self.inside: list[int] = []  # numbers of open articles
+        self.begun = 0  # articles so far
         self.mains = Counter()
         self.articles: list[int] = []  # lines before each article
         self.left_out: list[tuple[int, int]] = []
@@ -97,13 +103,13 @@ class _Blocks:
         text = "".join(self.parts)
         self.parts.clear()
         if text and (line := " ".join((unescape(text) if "&" in text else text).split())):
-            self.lines.append((line, self.inside > 0))
+            self.lines.append((line, self.inside[-1] if self.inside else 0))
 
     def begin(self, name: str, attributes: str) -> None:
         last = self.open[-1].name if self.open else ""
         if last == "p" and name in BLOCKS or last == name and name in UNENDED or last == "head" and name == "body":
             self.leave(True)
-        aside = _is_aside(name, attributes, self.inside > 0)
+        aside = _is_aside(name, attributes, bool(self.inside))
         if aside:
             self.close_line()
         bounds = name in MAIN and not aside and not self.asides
@@ -112,7 +118,8 @@ class _Blocks:
         self.asides += aside
         if name in MAIN:
             self.mains[name] += 1
-            self.inside += 1
+            self.begun += 1
+            self.inside.append(self.begun)
             if not aside:
                 self.articles.append(len(self.lines))
         if bounds:
@@ -132,7 +139,7 @@ class _Blocks:
         self.known[-1][last.name] -= 1
         if last.name in MAIN:
             self.mains[last.name] -= 1
-            self.inside -= 1
+            self.inside.pop()
 
     def end(self, name: str) -> None:
         """Apply an end tag, which may belong to no open element."""
@@ -141,7 +148,7 @@ class _Blocks:
                 self.leave(False)
             self.leave(True)
 
-    def finish(self) -> list[tuple[str, bool]]:
+    def finish(self) -> list[tuple[str, int]]:
         self.close_line()
         while self.open:
             self.leave(False)
@@ -152,9 +159,9 @@ class _Blocks:
         return kept + self.lines[at:]
 
 
-def page_lines(html: str) -> list[tuple[str, bool]]:
+def page_lines(html: str) -> list[tuple[str, int]]:
     """The text blocks of a page that its markup doesn't rule out, in page order, each with
-    whether it lies in an article. White space in a block is one space."""
+    the number of the innermost article that it lies in, or 0. White space in a block is one space."""
     page, at = _Blocks(), 0
     while tag := TAG.search(html, at):
         if at < tag.start():
@@ -199,21 +206,23 @@ def unshared(lines: list, other: list) -> set[int]:
     return left
 
 
-def _parse(pages: DataFrame, html_col: str) -> DataFrame:
-    """``lines``, and ``sure``, whether each is in the article. Where there is an article, it
-    alone counts."""
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                found = [page_lines(html or "") for html in part.column("_html").to_pylist()]
-                found = [[x for x in page if x[1]] or page for page in found]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("_id"), part.column("_url"), pa.array([[t for t, _ in p] for p in found], pa.list_(pa.string())),
-                     pa.array([all(s for _, s in p) for p in found], pa.bool_())], ["_id", "_url", "lines", "sure"])
+def template_lines(articles: list[int], before: list[int] | None, after: list[int] | None) -> list[int]:
+    """Positions of a page's lines that belong to its site's template. ``articles`` has the article of
+    each line; ``before`` and ``after`` are the lines shared with the nearest page on that side, if
+    there is one."""
+    if not any(articles):
+        return (after or []) if before is None else before
+    repeated = set(before or ()) & set(after or ())
+    own = {article for k, article in enumerate(articles) if article and k not in repeated}
+    return [k for k, article in enumerate(articles) if own and article and article not in own]
 
-    kinds = {f.name: f.dataType.simpleString() for f in pages.schema}
-    return pages.mapInArrow(parse, f"_id {kinds['_id']}, _url string, lines array<string>, sure boolean")
+
+def main_lines(lines: list[tuple[str, int]], template: list[int]) -> list[str]:
+    """The text of a page's ``lines`` without those of the template. Where there is an article, it
+    alone counts."""
+    left = set(template)
+    own = [x for k, x in enumerate(lines) if k not in left]
+    return [text for text, _ in [x for x in own if x[1]] or own]
 
 
 class Page(NamedTuple):
@@ -252,7 +261,7 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part = None
     for batch in batches:
         for row in batch.to_pylist():
-            part, page = row["_part"], Page(row["_host"], digests(row["lines"]))
+            part, page = row["_part"], Page(row["_host"], row["lines"])
             last = follow(last, page)
             if not first or len(first) == 1 and partner(first, page):
                 first.append(page)
@@ -281,59 +290,84 @@ def _around(ordered: DataFrame) -> dict[int, tuple[list[Page], list[Page]]]:
     return {part: (before[part], after[part]) for part in edges}
 
 
-def _compare(pages: DataFrame) -> DataFrame:
-    """Delete from each page the lines it shares with the nearest page of its host, in the order
-    of URLs, that isn't nearly the same: one before it, or else one after it."""
-    kinds = {f.name: f.dataType.simpleString() for f in pages.schema}
-    host, path = F.lower(F.regexp_extract("_url", r"^[a-zA-Z]+://([^/?#]*)", 1)), F.regexp_extract("_url", r"^[a-zA-Z]+://[^/?#]*([^?#]*)", 1)
-    ordered = checkpoint(
-        pages.withColumn("_host", F.coalesce(host, F.lit(""))).withColumn("_path", F.coalesce(path, F.lit("")))
-        .repartitionByRange("_host", "_path", "_id").sortWithinPartitions("_host", "_path", "_id")
-        .select("_id", "_url", "lines", "_host", F.spark_partition_id().alias("_part")))
+def _outlines(pages: DataFrame) -> DataFrame:
+    """Each distinct page with text as others are compared with it: digests of its lines, the article that
+    each is in, and its place among the URLs."""
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                found = [page_lines(html or "") for html in part.column("_html").to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("_key"), part.column("_id"), part.column("_url"),
+                     pa.array([digests([text for text, _ in page]) for page in found], pa.list_(pa.int64())),
+                     pa.array([[article for _, article in page] for page in found], pa.list_(pa.int32()))],
+                    ["_key", "_id", "_url", "lines", "articles"])
+
+    kind = pages.schema["_id"].dataType.simpleString()
+    host, path = F.regexp_extract("_url", r"^[a-zA-Z]+://([^/?#]*)", 1), F.regexp_extract("_url", r"^[a-zA-Z]+://[^/?#]*([^?#]*)", 1)
+    return (pages.select("_key", "_id", "_url", "_html")
+            .mapInArrow(outline, f"_key string, _id {kind}, _url string, lines array<long>, articles array<int>").where(F.size("lines") > 0)
+            .groupBy("_key").agg(F.min("_id").alias("_id"), *(F.first(c).alias(c) for c in ("_url", "lines", "articles")))
+            .select("_key", "_id", "lines", "articles", F.coalesce(F.lower(host), F.lit("")).alias("_host"), F.coalesce(path, F.lit("")).alias("_path")))
+
+
+def _template(outlines: DataFrame) -> DataFrame:
+    """``_key`` and ``template``, the positions of template lines, of the pages that have any. Each page is compared with
+    the nearest page of its host on either side, in the order of URLs, that isn't nearly the same."""
+    order = ["_host", "_path", "_id", "_key"]
+    ordered = checkpoint(outlines.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id()))
     around = _around(ordered)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        near = None
-        waiting: list[tuple[dict, Page]] = []  # pages with none to compare with before them
+    def shared(side: int) -> DataFrame:
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            near = None
+            for batch in batches:
+                found = []
+                for part, host, lines in zip(*(batch.column(c).to_pylist() for c in ("_part", "_host", "lines"))):
+                    page = Page(host, lines)
+                    near = around[part][side] if near is None else near
+                    other = partner(near, page)
+                    found.append(None if other is None else sorted(set(range(len(lines))) - unshared(lines, other.lines)))
+                    near = follow(near, page)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("_key"), batch.column("articles"), pa.array([side] * len(found), pa.int32()), pa.array(found, pa.list_(pa.int32()))],
+                    ["_key", "articles", "side", "shared"])
 
-        def cut(row: dict, page: Page, other: Page | None) -> dict:
-            if other is None:
-                return row
-            keep = unshared(page.lines, other.lines)
-            return row | {"lines": [x for k, x in enumerate(row["lines"]) if k in keep]}
+        rows = ordered if side == 0 else ordered.sortWithinPartitions(*(F.col(c).desc() for c in order))
+        return (rows.select("_part", "_host", "lines", "_key", "articles")
+                .mapInArrow(compare, "_key string, articles array<int>, side int, shared array<int>"))
 
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            schema = pa.schema([f for f in batch.schema if f.name not in ("_host", "_part")])
-            for row in batch.to_pylist():
-                page, part = Page(row.pop("_host"), digests(row["lines"])), row.pop("_part")
-                near = around[part][0] if near is None else near
-                # In a run of copies, only the page that ends it is held against all that wait.
-                if waiting and (waiting[-1][1].host != page.host or partner([page], waiting[-1][1])):
-                    found = [(*old, partner([page], old[1])) for old in waiting]
-                    out += [cut(*x) for x in found if x[2] or x[1].host != page.host]
-                    waiting = [x[:2] for x in found if not x[2] and x[1].host == page.host]
-                other = partner(near, page)
-                if other:
-                    out.append(cut(row, page, other))
-                else:
-                    waiting.append((row, page))
-                near = follow(near, page)
-            yield pa.RecordBatch.from_pylist(out, schema)
-        if waiting:
-            yield pa.RecordBatch.from_pylist([cut(*old, partner(around[part][1], old[1])) for old in waiting], schema)
+            found = [template_lines(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("articles", "before", "after")))]
+            yield pa.RecordBatch.from_arrays([batch.column("_key"), pa.array(found, pa.list_(pa.int32()))], ["_key", "template"])
 
-    return ordered.mapInArrow(compare, f"_id {kinds['_id']}, _url string, lines array<string>")
+    both = shared(0).unionByName(shared(1)).groupBy("_key").agg(
+        F.first("articles").alias("articles"), *(F.first(F.when(F.col("side") == side, F.col("shared")), ignorenulls=True).alias(name)
+                                                 for side, name in enumerate(("before", "after"))))
+    return both.mapInArrow(decide, "_key string, template array<int>").where(F.size("template") > 0)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row for each page: id, URL, ``text``, its blocks joined by line breaks, and
     ``n_chars``. Null or empty pages, and pages without main text, have an empty text. A page
     without an article and without another page to compare it with keeps all lines its markup doesn't rule out."""
-    parsed = _parse(pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("_url"), F.col(html_col).alias("_html")), html_col)
-    # Only pages that markup leaves open are stored and sorted, so most pages stay where they were read.
-    undecided = checkpoint(parsed.where("not sure"))
-    found = parsed.where("sure").select("_id", "_url", "lines").unionByName(_compare(undecided))
-    text = F.array_join("lines", "\n")
-    return found.select(F.col("_id").alias(id_col), F.col("_url").alias(url_col), text.alias("text"),
-                        F.length(text).cast("long").alias("n_chars"))
+    html, url = F.col(html_col), F.col(url_col)
+    found = pages.select(F.col(id_col).alias("_id"), url.alias("_url"), html.alias("_html"),
+                         F.md5(F.concat_ws("\n", F.coalesce(url, F.lit("")), F.coalesce(html, F.lit("")))).alias("_key"))
+    # Only digests of lines are sorted and compared. Of most pages with an article nothing is left to
+    # delete, so that they stay where they were read.
+    template = broadcast_if_small(checkpoint(_template(_outlines(found))))
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                rows = zip(part.column("_html").to_pylist(), part.column("template").to_pylist())
+                texts = ["\n".join(main_lines(page_lines(html or ""), left or [])) for html, left in rows]
+                yield pa.RecordBatch.from_arrays([part.column("_id"), part.column("_url"), pa.array(texts, pa.string())], ["_id", "_url", "text"])
+
+    kind = found.schema["_id"].dataType.simpleString()
+    texts = found.join(template, "_key", "left").select("_id", "_url", "_html", "template").mapInArrow(extract, f"_id {kind}, _url string, text string")
+    return texts.select(F.col("_id").alias(id_col), F.col("_url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))

@@ -64,3 +64,20 @@ def test_a_long_page_with_elements_left_open():
     page = "<article>" + "<div><span class=ad>x<i>" * 20_000 + "</article>" + "</u>" * 20_000
     assert article_lines(page) == []
     assert len(article_lines("<article>" + "<p>word <b>" * 50_000)) == 50_000
+
+
+def test_all_pages_are_compared_with_their_neighbours(spark):
+    """Made-up sites: a teaser that is marked up as an article stands on every page; two pages of a listing share an article; and
+    a page without an article stands between pages with one."""
+    teaser, page = "<article><h2>Read this</h2><p>Best of the year</article>", "<div>Site</div>{}<article><h1>{}</h1><p>Good morning</article>"
+    rows = [(k, f"http://a/{k}", page.format(teaser, f"Title {k}")) for k in range(5)]
+    rows += [(k, f"http://b/{k}", f"<article>Post {k}</article><article>Post {k + 1}</article>") for k in range(5, 8)]
+    rows += [(8, "http://c/1", "<div>Site</div><article>One</article>"), (9, "http://c/2", "<div>Site</div><div>Two</div>"),
+             (10, "http://c/3", "<div>Site</div><article>Three</article>"), (11, "http://c/1/x", None)]
+    rows.append(rows[2])
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()
+    texts = {r.page_id: r.text for r in got}
+    assert len(got) == 13
+    assert [texts[k] for k in (1, 2, 3)] == [f"Title {k}\nGood morning" for k in (1, 2, 3)]
+    assert [texts[k] for k in (5, 6, 7)] == [f"Post {k}\nPost {k + 1}" for k in (5, 6, 7)]
+    assert [texts[k] for k in (8, 9, 10, 11)] == ["One", "Two", "Three", ""]
