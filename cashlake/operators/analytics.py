@@ -5,7 +5,7 @@ item-code suggestion and net-flow forecasts.
 None of these gathers a whole group into one task or builds all pairs of a group:
 medians are found from per-value counts and running sums; near-duplicate names are
 linked through shared one-deletion keys, each key group joined as a star to its smallest
-member; double postings are matched on a (key, day) equi-join.
+member; double postings are matched on an equi-join of key and span of days.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from cashlake.functions.parsing import parse_amount, parse_entry_date
 from cashlake.operators.components import connected_components
 from cashlake.operators.dimensions import UNALLOCATED_CODE, with_default
+from cashlake.operators.joins import broadcast_if_small
 from cashlake.operators.keys import range_index
 from cashlake.operators.reports import OUTFLOW, monthly_flows
+from cashlake.session import checkpoint
 
 
 # ---------------------------------------------------------------- supplier names
@@ -96,23 +98,30 @@ def _dated_amounts(silver: DataFrame) -> DataFrame:
 
 def possible_double_postings(silver: DataFrame, max_days: int = 3) -> DataFrame:
     """Pairs of rows with equal institution, supplier and amount text, entry days at most
-    ``max_days`` apart and different document numbers. Each row is matched against the
-    rows of the same key on the same and the next ``max_days`` days through an equi-join
-    on (key, day), so no group is expanded into all of its pairs."""
-    rows = (_dated_amounts(silver)
-            .where((F.col("fornecedor") != "") & F.col("valor").isNotNull() & F.col("dia").isNotNull()))
+    ``max_days`` apart and different document numbers.
+
+    Days are cut into spans of ``max_days`` + 1, so that the later row of a pair lies in the
+    earlier one's span or the next. Most rows have no other with their key there: these are
+    found by counting hashes, and only the rest are joined, on (key, span).
+    """
     key = ["instituicao", "fornecedor", "valor_texto"]
-    later = rows.select(*key, F.col("row_ord").alias("r2"), F.col("numero_documento").alias("d2"),
-                        F.col("dia").alias("dia2"))
-    earlier = rows.select(*key, "valor", F.col("row_ord").alias("r1"), F.col("numero_documento").alias("d1"),
-                          F.col("dia").alias("dia1"),
-                          F.explode(F.sequence(F.lit(0), F.lit(max_days))).alias("_shift"))
-    earlier = earlier.withColumn("dia2", F.date_add("dia1", F.col("_shift")))
-    pairs = (earlier.join(later, [*key, "dia2"])
-             .where((F.col("d1") != F.col("d2")) & ((F.col("_shift") > 0) | (F.col("r1") < F.col("r2")))))
+    rows = (_dated_amounts(silver)
+            .where((F.col("fornecedor") != "") & F.col("valor").isNotNull() & F.col("dia").isNotNull())
+            .withColumn("_span", F.floor(F.unix_date("dia") / (max_days + 1))))
+    place = F.xxhash64(*key, "_span").alias("_place")
+    reaching = rows.withColumn("_span", F.explode(F.array(F.col("_span") - 1, F.col("_span"))))
+    shared = broadcast_if_small(checkpoint(
+        reaching.groupBy(place).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_place")))
+    earlier = rows.withColumn("_place", place).join(shared, "_place", "left_semi").select(
+        *key, "_span", "valor", F.col("row_ord").alias("r1"), F.col("numero_documento").alias("d1"), F.col("dia").alias("dia1"))
+    later = reaching.withColumn("_place", place).join(shared, "_place", "left_semi").select(
+        *key, "_span", F.col("row_ord").alias("r2"), F.col("numero_documento").alias("d2"), F.col("dia").alias("dia2"))
+    days = F.datediff("dia2", "dia1")
+    pairs = (earlier.join(later, [*key, "_span"])
+             .where((F.col("d1") != F.col("d2")) & days.between(0, max_days) & ((days > 0) | (F.col("r1") < F.col("r2")))))
     return pairs.select(
         F.least("r1", "r2").alias("row_ord_a"), F.greatest("r1", "r2").alias("row_ord_b"),
-        "instituicao", "fornecedor", "valor", F.col("_shift").cast("int").alias("dias"))
+        "instituicao", "fornecedor", "valor", days.alias("dias"))
 
 
 # ---------------------------------------------------------------- medians and outliers

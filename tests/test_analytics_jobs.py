@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import collections
 import math
+import random
 
 import pytest
 
 from cashlake.jobs import analytics
+from cashlake.operators import analytics as operators
 from ledger_tables import ODD, SF, assert_same_rows, duck
 
 EXACT = ["supplier_name_variants", "possible_double_postings", "amount_outliers",
@@ -114,3 +116,33 @@ def test_forecast_has_three_months_per_institution(spark):
     rows = analytics.forecast_monthly_net_flow(spark, SF).collect()
     per = collections.Counter(r.instituicao for r in rows)
     assert per and all(v == 3 for v in per.values())
+
+
+def _shuffled_rows(plan) -> int:
+    """Rows written by the exchanges of an executed plan."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(_shuffled_rows(plan.children().apply(k)) for k in range(plan.children().size()))
+
+
+def test_only_possible_double_postings_are_shuffled_whole(spark):
+    """Made-up postings: 3,000 with amounts of their own, and some with the same amount within a month."""
+    draw = random.Random(6)
+    rows = [(k, "A", "S", f"{k + 1},00", str(k), "Saida", "05/03/2024") for k in range(3000)]
+    rows += [(k, "A", "S", "0,50", str(k % 7), "Saida", f"{draw.randrange(1, 31):02}/04/2024") for k in range(3000, 3040)]
+    silver = spark.createDataFrame(rows, "row_ord long, instituicao string, fornecedor string, valor_texto string, "
+                                         "numero_documento string, tipo string, data_texto string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with a large ledger
+    try:
+        pairs = operators.possible_double_postings(silver)
+        got = sorted((r.row_ord_a, r.row_ord_b, r.dias) for r in pairs.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dated = [(r[0], int(r[6][:2]), r[4]) for r in rows[3000:]]
+    assert got == [(a, b, abs(x - y)) for a, x, m in dated for b, y, n in dated if a < b and abs(x - y) <= 3 and m != n]
+    assert 40 <= _shuffled_rows(pairs._jdf.queryExecution().executedPlan()) <= 3 * 40
