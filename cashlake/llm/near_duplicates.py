@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashlake.llm.shared_signatures import sets_that_meet, signature_bits
+from cashlake.llm.shared_signatures import Signer, sets_that_meet, signature_bits
 from cashlake.llm.shingles import likely_pairs, may_be_similar, parity_sketch, set_hashes, set_signatures, shingle_sets
 from cashlake.llm.words import text_windows
 from cashlake.operators.components import connected_components
@@ -52,8 +52,8 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(describe, f"id {kind}, n_shingles long, node long, sketch binary")
 
 
-def _sign(docs: DataFrame, words: int, percent: int, bits: int) -> DataFrame:
-    """``signature`` and ``node`` of every set."""
+def _signer(words: int, percent: int, bits: int) -> Signer:
+    """What turns batches of ids and texts into ``signature`` and ``node`` of every set."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for window in text_windows(batch.column(1)):
@@ -64,7 +64,7 @@ def _sign(docs: DataFrame, words: int, percent: int, bits: int) -> DataFrame:
                     [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(nodes, [len(x) for x in found]))],
                     ["signature", "node"])
 
-    return docs.mapInArrow(sign, "signature long, node long")
+    return sign
 
 
 class _Sets:
@@ -164,7 +164,7 @@ def similar_groups(docs: DataFrame, described: DataFrame, words: int, percent: i
     sets = _Sets(docs, described, words, percent)
     elements = sets.nodes.agg(F.sum("size")).first()[0] or 0  # sets have about as many signatures
     bits = signature_bits(elements)
-    met = checkpoint(sets_that_meet(_sign(sets.docs, words, percent, bits), elements, bits))
+    met = checkpoint(sets_that_meet(sets.docs, elements, bits, _signer(words, percent, bits)))
     groups = checkpoint(connected_components(sets.similar(met.where("signature is null").select("a", "b").distinct())))
     crowds, most = met.where("signature is not null").select("signature", F.col("a").alias("node")), 8
     tasks = 1 + crowds.count() // TASK_ROWS

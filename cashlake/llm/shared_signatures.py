@@ -8,7 +8,7 @@ many do, they give back the rows of that signature instead, as pairs would grow
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ CROWD = 32
 MESSAGE_ROWS = 1 << 20
 OWNER_ROWS = 2_000_000
 
+Signer = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def signature_bits(rows: int) -> int:
     """Bits that tell ``rows`` signatures apart: unlike ones agree once in 100,000 times, which
@@ -78,9 +80,10 @@ def _pairs(values: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return pairs[np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))[:len(pairs)] & (pairs[:, 0] != pairs[:, 1])]
 
 
-def sets_that_meet(signed: DataFrame, rows: int, bits: int) -> DataFrame:
+def sets_that_meet(signed: DataFrame, rows: int, bits: int, sign: Signer | None = None) -> DataFrame:
     """Sets that share one of their signatures of ``bits`` bits; ``signed`` has about ``rows`` rows
-    of ``signature`` and ``node``. Rows of the result are pairs ``a``, ``b`` with a null
+    of ``signature`` and ``node``, or batches from which ``sign`` makes them in the process that
+    sends them. Rows of the result are pairs ``a``, ``b`` with a null
     ``signature``, perhaps repeated, or, for a crowded ``signature``, one of its sets as ``a``.
 
     The rows of a signature that is crowded within one task's messages already go past its owner,
@@ -107,7 +110,7 @@ def sets_that_meet(signed: DataFrame, rows: int, bits: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
+        for batch in sign(batches) if sign else batches:
             held.append(np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()]))
             size += batch.num_rows
             if size >= MESSAGE_ROWS:
