@@ -101,17 +101,18 @@ def possible_double_postings(silver: DataFrame, max_days: int = 3) -> DataFrame:
     ``max_days`` apart and different document numbers.
 
     Days are cut into spans of ``max_days`` + 1, so that the later row of a pair lies in the
-    earlier one's span or the next. Most rows have no other with their key there: these are
-    found by counting hashes, and only the rest are joined, on (key, span).
+    earlier one's span or the next. Most rows have no other document with their key there: these
+    are found by comparing hashes, and only the rest are joined, on (key, span).
     """
     key = ["instituicao", "fornecedor", "valor_texto"]
     rows = (_dated_amounts(silver)
             .where((F.col("fornecedor") != "") & F.col("valor").isNotNull() & F.col("dia").isNotNull())
             .withColumn("_span", F.floor(F.unix_date("dia") / (max_days + 1))))
-    place = F.xxhash64(*key, "_span").alias("_place")
+    place, document = F.xxhash64(*key, "_span").alias("_place"), F.xxhash64("numero_documento")
     reaching = rows.withColumn("_span", F.explode(F.array(F.col("_span") - 1, F.col("_span"))))
     shared = broadcast_if_small(checkpoint(
-        reaching.groupBy(place).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_place")))
+        reaching.groupBy(place).agg(F.min(document).alias("_low"), F.max(document).alias("_high"))
+        .where("_low < _high").select("_place")))
     earlier = rows.withColumn("_place", place).join(shared, "_place", "left_semi").select(
         *key, "_span", "valor", F.col("row_ord").alias("r1"), F.col("numero_documento").alias("d1"), F.col("dia").alias("dia1"))
     later = reaching.withColumn("_place", place).join(shared, "_place", "left_semi").select(
